@@ -17,10 +17,10 @@ from diskpulse.session import use_utc
 from diskpulse.sources.tables import read_readings
 
 # The cleaning rules as SQL over the text columns of ``smart_readings``.
-CLEAN_READINGS_SQL = r"""
-SELECT event_time, serial_number, model, failure, vault_id, s194_temperature_celsius
+CLEAN_RULES_SQL = r"""
+SELECT {keep}event_time, serial_number, model, failure, vault_id, s194_temperature_celsius
 FROM (
-  SELECT
+  SELECT {keep}
     make_timestamp((epoch_us(try_strptime(date, '%Y-%m-%dT%H:%M:%S.%f')) // 1000) * 1000) AS event_time,
     serial_number,
     model,
@@ -34,7 +34,7 @@ FROM (
                             ELSE regexp_replace(s194_temperature_celsius, '\.[0-9]*$', '') END AS INTEGER)
     END AS s194_temperature_celsius,
     regexp_matches(date, '\A[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{1,6}\z') AS date_ok
-  FROM smart_readings
+  FROM {source}
 ) AS typed
 WHERE date_ok
   AND event_time IS NOT NULL
@@ -45,6 +45,15 @@ WHERE date_ok
   AND s194_temperature_celsius IS NOT NULL
 """
 
+
+def clean_rules_sql(source: str, keep: str = "") -> str:
+    """The cleaning rules over a relation of text fields (``keep``: extra
+    columns, each followed by a comma)."""
+    return CLEAN_RULES_SQL.replace("{source}", source).replace("{keep}", keep)
+
+
+CLEAN_READINGS_SQL = clean_rules_sql("smart_readings")
+
 VALID_TIMESTAMPS_SQL = r"""
 SELECT date, serial_number, model, failure, vault_id, s194_temperature_celsius
 FROM smart_readings

@@ -11,25 +11,29 @@ from diskpulse.operators import failures as ops
 from diskpulse.plans.cleaning import CLEAN_READINGS_SQL, clean_readings_of
 from diskpulse.schemas import DAY_MS, RANKING_OUTPUTS, RANKING_SLOTS
 
-# Daily failures per vault; disks compared by their sorted distinct list.
-DAILY_FAILURES_SQL = f"""
+def daily_failures_sql(clean_sql: str = CLEAN_READINGS_SQL) -> str:
+    """Daily failures per vault; disks as a sorted distinct list."""
+    return f"""
 SELECT epoch_ms(event_time) - epoch_ms(event_time) % {DAY_MS} AS ts,
        vault_id,
        count(*) AS failures,
        list_sort(list_distinct(list({{'model': model, 'serial_number': serial_number}}))) AS disks
-FROM ({CLEAN_READINGS_SQL}) AS clean
+FROM ({clean_sql}) AS clean
 WHERE failure
 GROUP BY 1, 2
 """
 
 
-def _peak_sql(size_days: int) -> str:
+DAILY_FAILURES_SQL = daily_failures_sql()
+
+
+def _peak_sql(size_days: int, clean_sql: str = CLEAN_READINGS_SQL) -> str:
     size = size_days * DAY_MS
     return f"""
 SELECT ts - ts % {size} AS window_ts, vault_id, ts AS day_ts, failures, disks,
        row_number() OVER (PARTITION BY ts - ts % {size}, vault_id
                           ORDER BY failures DESC, ts ASC) AS pick
-FROM ({DAILY_FAILURES_SQL}) AS daily
+FROM ({daily_failures_sql(clean_sql)}) AS daily
 """
 
 
@@ -40,24 +44,24 @@ WHERE pick = 1
 """
 
 
-def _ranking_long_sql(size_days: int) -> str:
+def _ranking_long_sql(size_days: int, clean_sql: str = CLEAN_READINGS_SQL) -> str:
     return f"""
 SELECT ts, rank::INTEGER AS rank, vault_id, failures, disks FROM (
   SELECT window_ts AS ts, vault_id, day_ts, failures, disks,
          row_number() OVER (PARTITION BY window_ts
                             ORDER BY failures DESC, day_ts ASC, vault_id ASC) AS rank
-  FROM ({_peak_sql(size_days)}) AS p
+  FROM ({_peak_sql(size_days, clean_sql)}) AS p
   WHERE pick = 1
 ) AS r
 WHERE rank <= {RANKING_SLOTS}
 """
 
 
-def _ranking_sql(size_days: int) -> str:
+def _ranking_sql(size_days: int, clean_sql: str = CLEAN_READINGS_SQL) -> str:
     return f"""
 SELECT ts,
        list({{'vault_id': vault_id, 'failures': failures, 'disks': disks}} ORDER BY rank) AS ranking
-FROM ({_ranking_long_sql(size_days)}) AS l
+FROM ({_ranking_long_sql(size_days, clean_sql)}) AS l
 GROUP BY ts
 """
 
@@ -66,10 +70,15 @@ FAILURE_RANKING_1D_SQL = _ranking_sql(1)
 FAILURE_RANKING_3D_SQL = _ranking_sql(3)
 FAILURE_RANKING_23D_SQL = _ranking_sql(23)
 FAILURE_RANKING_LONG_SQL = _ranking_long_sql(3)
-FAILURE_RANKING_MULTI_SQL = "\nUNION ALL\n".join(
-    f"SELECT '{name}' AS output, * FROM ({_ranking_sql(days)}) AS q{days}"
-    for name, days in RANKING_OUTPUTS
-)
+def ranking_outputs_sql(clean_sql: str = CLEAN_READINGS_SQL) -> str:
+    """Rankings at the three named window sizes, one after the other."""
+    return "\nUNION ALL\n".join(
+        f"SELECT '{name}' AS output, * FROM ({_ranking_sql(days, clean_sql)}) AS q{days}"
+        for name, days in RANKING_OUTPUTS
+    )
+
+
+FAILURE_RANKING_MULTI_SQL = ranking_outputs_sql()
 FAILURE_RANKING_ALL_SQL = f"""
 WITH clean AS ({CLEAN_READINGS_SQL}),
 first_day AS (

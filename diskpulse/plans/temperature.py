@@ -15,7 +15,8 @@ from diskpulse.plans.cleaning import CLEAN_READINGS_SQL, clean_readings_of
 from diskpulse.schemas import DAY_MS, TEMPERATURE_OUTPUTS
 
 
-def _temperature_sql(size_days: int) -> str:
+def temperature_sql(size_days: int, clean_sql: str = CLEAN_READINGS_SQL) -> str:
+    """Statistics per vault and epoch-aligned window over clean events."""
     size = size_days * DAY_MS
     return f"""
 SELECT epoch_ms(event_time) - (epoch_ms(event_time) % {size}) AS ts,
@@ -24,15 +25,15 @@ SELECT epoch_ms(event_time) - (epoch_ms(event_time) % {size}) AS ts,
        avg(s194_temperature_celsius) AS mean_s194,
        CASE WHEN count(*) < 2 THEN 'NaN'::DOUBLE
             ELSE stddev_samp(s194_temperature_celsius) END AS stddev_s194
-FROM ({CLEAN_READINGS_SQL}) AS clean
+FROM ({clean_sql}) AS clean
 WHERE vault_id BETWEEN 1000 AND 1020
 GROUP BY 1, 2
 """
 
 
-VAULT_TEMPERATURE_1D_SQL = _temperature_sql(1)
-VAULT_TEMPERATURE_3D_SQL = _temperature_sql(3)
-VAULT_TEMPERATURE_23D_SQL = _temperature_sql(23)
+VAULT_TEMPERATURE_1D_SQL = temperature_sql(1)
+VAULT_TEMPERATURE_3D_SQL = temperature_sql(3)
+VAULT_TEMPERATURE_23D_SQL = temperature_sql(23)
 
 VAULT_TEMPERATURE_ALL_SQL = f"""
 WITH clean AS ({CLEAN_READINGS_SQL})
@@ -47,10 +48,15 @@ WHERE vault_id BETWEEN 1000 AND 1020
 GROUP BY 2
 """
 
-VAULT_TEMPERATURE_MULTI_SQL = "\nUNION ALL\n".join(
-    f"SELECT '{name}' AS output, * FROM ({_temperature_sql(days)}) AS q{days}"
-    for name, days in TEMPERATURE_OUTPUTS
-)
+def temperature_outputs_sql(clean_sql: str = CLEAN_READINGS_SQL) -> str:
+    """The three named window sizes, one after the other."""
+    return "\nUNION ALL\n".join(
+        f"SELECT '{name}' AS output, * FROM ({temperature_sql(days, clean_sql)}) AS q{days}"
+        for name, days in TEMPERATURE_OUTPUTS
+    )
+
+
+VAULT_TEMPERATURE_MULTI_SQL = temperature_outputs_sql()
 
 
 def vault_temperature_1d(spark: SparkSession, base_dir: str) -> DataFrame:
