@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 import os
-from collections import Counter
+from collections import defaultdict
 
 import duckdb
 
@@ -23,39 +23,61 @@ def duckdb_rows(sql: str, base_dir: str) -> tuple[list[str], list[tuple]]:
     return cols, cur.fetchall()
 
 
-def _norm(value, digits: int = 6):
+def _split(value, floats: list):
+    """Exact part of a value, with floats moved to ``floats`` in order."""
     if isinstance(value, float):
-        if math.isnan(value):
-            return "NaN"
-        return round(value, digits)
+        floats.append(value)
+        return "<float>"
     if isinstance(value, dict):
-        return tuple(_norm(v, digits) for v in value.values())
+        return tuple(_split(v, floats) for v in value.values())
     if hasattr(value, "asDict"):
-        return tuple(_norm(v, digits) for v in value)
+        return tuple(_split(v, floats) for v in value)
     if isinstance(value, (list, tuple)):
-        return tuple(_norm(v, digits) for v in value)
+        return tuple(_split(v, floats) for v in value)
     if hasattr(value, "tzinfo") and value.tzinfo is not None:
         return value.replace(tzinfo=None)
     return value
 
 
-def normalized(rows, digits: int = 6) -> Counter:
-    return Counter(tuple(_norm(v, digits) for v in row) for row in rows)
+def _grouped(rows) -> dict:
+    groups: dict = defaultdict(list)
+    for row in rows:
+        floats: list = []
+        key = _split(tuple(row), floats)
+        groups[key].append(tuple(floats))
+    return groups
 
 
-def assert_same_rows(spark_df, sql: str, base_dir: str, digits: int = 6) -> int:
+def _close(a: float, b: float, rel: float) -> bool:
+    if a is None or b is None:
+        return a is b
+    if math.isnan(a) or math.isnan(b):
+        return math.isnan(a) and math.isnan(b)
+    return math.isclose(a, b, rel_tol=rel, abs_tol=1e-12)
+
+
+def same_rows(got_rows, want_rows, rel: float = 1e-9) -> list[str]:
+    """Differences between two row multisets (floats within ``rel``)."""
+    got, want = _grouped(got_rows), _grouped(want_rows)
+    problems = []
+    for key in set(got) | set(want):
+        g, w = sorted(got.get(key, []), key=repr), sorted(want.get(key, []), key=repr)
+        if len(g) != len(w):
+            problems.append(f"{key}: {len(g)} rows, expected {len(w)}")
+            continue
+        for fg, fw in zip(g, w):
+            if not all(_close(x, y, rel) for x, y in zip(fg, fw)):
+                problems.append(f"{key}: {fg} != {fw}")
+    return problems
+
+
+def assert_same_rows(spark_df, sql: str, base_dir: str, rel: float = 1e-9) -> int:
     """Multiset equality of a Spark DataFrame and a DuckDB statement."""
     cols, expected = duckdb_rows(sql, base_dir)
     assert [c.lower() for c in spark_df.columns] == [c.lower() for c in cols], (
         spark_df.columns,
         cols,
     )
-    got = normalized(spark_df.collect(), digits)
-    want = normalized(expected, digits)
-    missing = want - got
-    extra = got - want
-    assert not missing and not extra, (
-        f"missing {sum(missing.values())}: {list(missing)[:3]}; "
-        f"extra {sum(extra.values())}: {list(extra)[:3]}"
-    )
-    return sum(want.values())
+    problems = same_rows(spark_df.collect(), expected, rel)
+    assert not problems, f"{len(problems)} differences, e.g. {problems[:3]}"
+    return len(expected)
