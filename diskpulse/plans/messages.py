@@ -32,9 +32,10 @@ _RAW_FIELDS_SQL = ",\n  ".join(
     for name, pos in RAW_FIELD_POSITIONS.items()
 )
 
-# Raw messages: a JSON array of at least 26 strings or bare numbers.
-RAW_MESSAGE_DECODE_SQL = f"""
-SELECT msg_id,
+def raw_decode_sql(keep: str = "msg_id") -> str:
+    """Raw messages: a JSON array of at least 26 strings or bare numbers."""
+    return f"""
+SELECT {keep},
   {_RAW_FIELDS_SQL}
 FROM disk_messages
 WHERE CASE WHEN value IS NOT NULL AND json_valid(value) AND json_type(value) = 'ARRAY'
@@ -44,15 +45,19 @@ WHERE CASE WHEN value IS NOT NULL AND json_valid(value) AND json_type(value) = '
            ELSE false END
 """
 
+
+RAW_MESSAGE_DECODE_SQL = raw_decode_sql()
+
 CLEAN_DISK_MESSAGES_SQL = f"""
 SELECT msg_id, epoch_ms(event_time) AS timestamp, serial_number, model, failure, vault_id,
        s194_temperature_celsius
 FROM ({clean_rules_sql(f"({RAW_MESSAGE_DECODE_SQL}) AS raw", keep="msg_id, ")}) AS clean
 """
 
-# Pre-cleaned events: every key present with the right JSON kind.
-DECODE_CLEAN_MESSAGES_SQL = """
-SELECT msg_id,
+def decode_clean_sql(keep: str = "msg_id") -> str:
+    """Pre-cleaned events: every key present with the right JSON kind."""
+    return f"""
+SELECT {keep},
        make_timestamp(json_extract(value, '$.timestamp')::BIGINT * 1000) AS event_time,
        json_extract_string(value, '$.serial_number') AS serial_number,
        json_extract_string(value, '$.model') AS model,
@@ -70,6 +75,9 @@ WHERE CASE WHEN json_valid(value) AND json_type(value) = 'OBJECT'
            ELSE false END
 """
 
+
+DECODE_CLEAN_MESSAGES_SQL = decode_clean_sql()
+
 _MESSAGE_EVENTS_SQL = f"""
 SELECT make_timestamp(timestamp * 1000) AS event_time, serial_number, model, failure, vault_id,
        s194_temperature_celsius
