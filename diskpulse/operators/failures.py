@@ -26,7 +26,9 @@ from pyspark.sql import functions as F
 from diskpulse.functions import day_start_ms, window_start_ms
 from diskpulse.schemas import DAY_MS, RANKING_SLOTS
 
-DISK = F.struct(F.col("model"), F.col("serial_number"))
+def disk() -> Column:
+    """A failed disk: ``(model, serial_number)``."""
+    return F.struct(F.col("model"), F.col("serial_number"))
 
 
 def failed_disks(clean: DataFrame) -> DataFrame:
@@ -47,7 +49,7 @@ def daily_failures(clean: DataFrame) -> DataFrame:
         day_start_ms(F.col("event_time")).alias("ts"), F.col("vault_id")
     ).agg(
         F.count(F.lit(1)).alias("failures"),
-        F.sort_array(F.collect_set(DISK)).alias("disks"),
+        F.sort_array(F.collect_set(disk())).alias("disks"),
     )
 
 
@@ -61,7 +63,7 @@ def daily_activity(clean: DataFrame) -> DataFrame:
         day_start_ms(F.col("event_time")).alias("ts"), F.col("vault_id")
     ).agg(
         F.count_if(F.col("failure")).alias("failures"),
-        F.sort_array(F.collect_set(F.when(F.col("failure"), DISK))).alias("disks"),
+        F.sort_array(F.collect_set(F.when(F.col("failure"), disk()))).alias("disks"),
     )
 
 
