@@ -206,7 +206,8 @@ def decode_temperature_results(messages: DataFrame, keep: Sequence[str] = ("topi
     deviation of a one-reading group, which strict JSON (and VARIANT) rejects.
     """
     parts = F.from_json(F.col("value"), "array<string>")
-    p = [F.get(parts, i) for i in range(5)]
+    # from_json renders a bare NaN token as the text "NaN" with its quotes.
+    p = [F.regexp_replace(F.get(parts, i), r'\A"NaN"\z', "NaN") for i in range(5)]
     ok = (
         (F.size(parts) == 5)
         & p[0].rlike(_INT_TEXT)
