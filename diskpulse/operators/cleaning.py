@@ -68,8 +68,8 @@ def clean_events(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     ``failure``, ``vault_id`` and ``s194_temperature_celsius``; ``keep`` names
     extra columns (such as a message id) to carry through unchanged.
     """
-    typed = raw.select(
-        *keep,
+    fields = F.struct(
+        *[F.col(c) for c in keep],
         to_millis_precision(parse_reading_time(F.col("date"))).alias("event_time"),
         F.col("serial_number"),
         F.col("model"),
@@ -79,6 +79,10 @@ def clean_events(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
             "s194_temperature_celsius"
         ),
     )
+    # The typed fields come out of a one-element ``inline`` so the filter below
+    # reads them: a filter over a plain projection would be pushed beneath it
+    # with every parse inlined, running each regex and date parse twice.
+    typed = raw.select(F.inline(F.array(fields)))
     return typed.where(
         F.col("event_time").isNotNull()
         & valid_serial_number(F.col("serial_number"))

@@ -61,17 +61,16 @@ def encode_raw_reading(columns: Sequence[str] = READING_COLUMNS) -> Column:
 
 
 def raw_elements(value: Column) -> Column:
-    """The elements of a raw message, or NULL when it is not a valid one.
+    """The elements of a raw message as VARIANTs (NULL unless a JSON array)."""
+    return F.try_parse_json(value).try_cast("array<variant>")
 
-    Valid: a JSON array of at least 26 elements, each a string or a bare
-    number.  Numbers are read as their text (VARIANT renders decimals without
-    trailing fraction zeros).
-    """
-    elements = F.try_parse_json(value).try_cast("array<variant>")
+
+def valid_raw_elements(elements: Column) -> Column:
+    """At least 26 elements, each a string or a bare number."""
     kinds_ok = F.forall(
         elements, lambda e: (_kind(e) == F.lit("STRING")) | _is_number(_kind(e))
     )
-    return F.when((F.size(elements) >= RAW_MIN_FIELDS) & kinds_ok, elements)
+    return (F.size(elements) >= RAW_MIN_FIELDS) & kinds_ok
 
 
 def decode_raw_messages(messages: DataFrame, keep: Sequence[str] = ("msg_id",)) -> DataFrame:
@@ -79,10 +78,21 @@ def decode_raw_messages(messages: DataFrame, keep: Sequence[str] = ("msg_id",))
 
     Returns ``keep`` columns plus ``date``, ``serial_number``, ``model``,
     ``failure``, ``vault_id``, ``s9_power_on_hours`` and
-    ``s194_temperature_celsius`` as unchanged text.
+    ``s194_temperature_celsius`` as unchanged text.  Numbers are read as their
+    text (VARIANT renders decimals without trailing fraction zeros).
+
+    Each message is parsed once: the parsed elements come out of a one-element
+    ``inline``, so neither the validity filter nor the seven field extractions
+    re-parse the text.
     """
-    with_elements = messages.select(*keep, raw_elements(F.col("value")).alias("_elements"))
-    return with_elements.where(F.col("_elements").isNotNull()).select(
+    parsed = messages.select(
+        F.inline(
+            F.array(
+                F.struct(*[F.col(c) for c in keep], raw_elements(F.col("value")).alias("_elements"))
+            )
+        )
+    )
+    return parsed.where(valid_raw_elements(F.col("_elements"))).select(
         *keep,
         *[
             F.get(F.col("_elements"), pos).cast("string").alias(name)
@@ -127,7 +137,16 @@ def decode_clean_messages(messages: DataFrame, keep: Sequence[str] = ("msg_id",)
     and the temperature, strings for the identifiers, a boolean for
     ``failure``).  Extra keys are ignored.
     """
-    v = F.try_parse_json(F.col("value"))
+    # Parse once; the parsed document leaves a one-element ``inline`` so the
+    # field extractions below read it instead of re-parsing the text.
+    parsed = messages.select(
+        F.inline(
+            F.array(
+                F.struct(*[F.col(c) for c in keep], F.try_parse_json(F.col("value")).alias("_doc"))
+            )
+        )
+    )
+    v = F.col("_doc")
 
     def item(key: str, kind: str) -> Column:
         return F.try_variant_get(v, f"$.{key}", kind)
@@ -135,7 +154,7 @@ def decode_clean_messages(messages: DataFrame, keep: Sequence[str] = ("msg_id",)
     def kind_of(key: str) -> Column:
         return _kind(F.try_variant_get(v, f"$.{key}", "variant"))
 
-    decoded = messages.select(
+    decoded = parsed.select(
         *keep,
         F.when(_is_integer(kind_of("timestamp")), item("timestamp", "bigint")).alias("_ms"),
         F.when(kind_of("serial_number") == "STRING", item("serial_number", "string")).alias(
