@@ -119,9 +119,37 @@ def peak_daily_failures_by_output(
     return _worst_day(["output"], window_ts, fanned)
 
 
-def peak_over_whole_period(daily: DataFrame, first_day: Column) -> DataFrame:
-    """Worst day per vault over one window starting at ``first_day``."""
-    return _worst_day([], first_day, daily)
+def whole_period_peaks(activity: DataFrame) -> DataFrame:
+    """Worst day per vault over one window covering every day of data.
+
+    ``activity`` is :func:`daily_activity` (days without failures included).
+    The window starts at the first active day of any vault: per vault, one
+    aggregation keeps its first day and its worst failure day; the global first
+    day is then a minimum over those per-vault rows (one row per vault, so the
+    unpartitioned window below is bounded by the number of vaults, not by the
+    readings).
+    """
+    best = F.max(
+        F.when(
+            F.col("failures") > 0,
+            F.struct(
+                F.col("failures").alias("failures"),
+                (-F.col("ts")).alias("neg_day"),
+                F.col("disks").alias("disks"),
+            ),
+        )
+    )
+    per_vault = activity.groupBy("vault_id").agg(
+        F.min("ts").alias("first_day"), best.alias("peak")
+    )
+    everything = Window.partitionBy()
+    return per_vault.select(
+        F.min("first_day").over(everything).alias("ts"),
+        "vault_id",
+        (-F.col("peak.neg_day")).alias("day_ts"),
+        F.col("peak.failures").alias("failures"),
+        F.col("peak.disks").alias("disks"),
+    ).where(F.col("failures").isNotNull())
 
 
 def top_vaults(

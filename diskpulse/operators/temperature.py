@@ -20,7 +20,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from diskpulse.functions import window_start_ms
@@ -122,19 +122,17 @@ def vault_temperature_whole_period(
 
     The window starts at the UTC midnight of the day of the earliest clean
     reading of any vault.  One aggregation per vault (all vaults, so the
-    earliest day is known) feeds both the statistics and, through a scalar
-    subquery over those few per-vault rows, the window start.
+    earliest day is known) feeds both the statistics and the window start: a
+    minimum over the per-vault rows, whose number is that of the vaults.
     """
     per_vault = clean.groupBy("vault_id").agg(
         F.min("event_time").alias("first_time"),
         *moment_columns(F.col("s194_temperature_celsius")),
     )
-    first_day = per_vault.agg(
-        window_start_ms(F.unix_millis(F.min("first_time")), DAY_MS)
-    ).scalar()
-    watched = per_vault.where(F.col("vault_id").between(low, high)).withColumn(
-        "ts", first_day
+    first_day = window_start_ms(
+        F.unix_millis(F.min("first_time").over(Window.partitionBy())), DAY_MS
     )
+    watched = per_vault.withColumn("ts", first_day).where(F.col("vault_id").between(low, high))
     return finish_moments(watched, ["ts", "vault_id"])
 
 

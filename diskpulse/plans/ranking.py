@@ -136,15 +136,12 @@ def failure_ranking_23d(spark: SparkSession, base_dir: str) -> DataFrame:
 def failure_ranking_all(spark: SparkSession, base_dir: str) -> DataFrame:
     """One ranking over the whole period, starting on the first day of data.
 
-    The first day is that of the earliest clean reading, failed or not, so the
-    daily aggregation keeps days without failures; the window start is a
-    scalar subquery over that (small) daily table.
+    The first day is that of the earliest clean reading, failed or not.  One
+    aggregation per (day, vault) over all clean readings gives both the daily
+    failures and the active days; see :func:`diskpulse.operators.failures.whole_period_peaks`.
     """
     activity = ops.daily_activity(clean_readings_of(spark, base_dir))
-    first_day = activity.agg(F.min("ts")).scalar()
-    daily = activity.where(F.col("failures") > 0)
-    peaks = ops.peak_over_whole_period(daily, first_day)
-    return ops.ranking_records(ops.top_vaults(peaks))
+    return ops.ranking_records(ops.top_vaults(ops.whole_period_peaks(activity)))
 
 
 def failure_ranking_multi(spark: SparkSession, base_dir: str) -> DataFrame:
