@@ -81,3 +81,18 @@ def write_kafka_messages(df: DataFrame, bootstrap_servers: str, checkpoint_dir:
     if topic is not None:
         writer = writer.option("topic", topic)
     return writer.start()
+
+
+def kafka_forwarder(bootstrap_servers: str):
+    """A batch writer of ``(topic, value)`` messages to Kafka, for
+    :class:`diskpulse.streaming.windowed.WindowedStream` ``forward``."""
+
+    def forward(messages: DataFrame) -> None:
+        (
+            messages.selectExpr("topic", "CAST(value AS STRING) AS value")
+            .write.format("kafka")
+            .option("kafka.bootstrap.servers", bootstrap_servers)
+            .save()
+        )
+
+    return forward
