@@ -39,7 +39,9 @@ def _is_number(kind: Column) -> Column:
 
 
 def _is_integer(kind: Column) -> Column:
-    return kind.isin(*_INTEGER_KINDS) | kind.rlike(r"\ADECIMAL\([0-9]+,0\)\z")
+    # JSON integers parse to integer kinds; an integral-looking float such as
+    # 1007.0 parses to a DECIMAL and is not an integer.
+    return kind.isin(*_INTEGER_KINDS)
 
 
 # --------------------------------------------------------------------------

@@ -76,7 +76,8 @@ def test_clean_messages_reject_wrong_kinds(spark):
             "vault_id": 1003, "s194_temperature_celsius": 27, "__extra": {"x": 1}}
     variants = [good]
     for key, bad in [("serial_number", 12), ("failure", "true"), ("vault_id", "1003"),
-                     ("timestamp", "x"), ("s194_temperature_celsius", None), ("model", None)]:
+                     ("timestamp", "x"), ("s194_temperature_celsius", None), ("model", None),
+                     ("vault_id", 1003.0), ("timestamp", 1680307200000.5)]:
         v = dict(good)
         v[key] = bad
         variants.append(v)
