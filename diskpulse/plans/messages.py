@@ -21,6 +21,8 @@ from diskpulse.schemas import (
 from diskpulse.session import scratch_dir, use_utc
 from diskpulse.sources import messages as codec
 from diskpulse.sources.csv_files import read_text_csv, write_text_csv
+from diskpulse.sources.results import write_topic
+from diskpulse.sources.topics import MESSAGE_SCHEMA
 from diskpulse.sources.tables import (
     read_clean_messages,
     read_disk_messages,
@@ -122,10 +124,27 @@ def as_clean_event_rows(events: DataFrame) -> DataFrame:
     )
 
 
-def clean_disk_messages(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The standalone cleaner's output: clean events of the raw topic."""
+def clean_topic_messages(raw_messages: DataFrame) -> DataFrame:
+    """Clean events of raw messages as clean-topic messages: each keeps its
+    message id and append time, and carries a JSON object ``value``."""
+    events = clean_events(
+        codec.decode_raw_messages(raw_messages, keep=("msg_id", "msg_time")),
+        keep=("msg_id", "msg_time"),
+    )
+    return events.select("msg_id", "msg_time", codec.encode_clean_event().alias("value"))
+
+
+def clean_disk_messages(spark: SparkSession, base_dir: str, clean_topic: str | None = None) -> DataFrame:
+    """The standalone cleaner as a batch job: the raw topic from its first
+    message, each clean row published as a JSON object to the clean topic
+    (a new folder below the checkpoint folder when not given, written without
+    a shuffle so arrival order is kept per file); returns the published
+    events decoded."""
     use_utc(spark)
-    return as_clean_event_rows(clean_message_events(read_disk_messages(spark, base_dir)))
+    clean_topic = clean_topic or f"{scratch_dir(spark, 'clean-topic')}/messages"
+    write_topic(clean_topic_messages(read_disk_messages(spark, base_dir)), clean_topic)
+    published = spark.read.schema(MESSAGE_SCHEMA).parquet(clean_topic)
+    return as_clean_event_rows(codec.decode_clean_messages(published))
 
 
 def decode_clean_messages(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -191,6 +210,16 @@ def replay_readings(spark: SparkSession, base_dir: str) -> DataFrame:
     return replay_messages(read_readings(spark, base_dir))
 
 
+def replay_file(spark: SparkSession, csv_path: str, raw_topic: str) -> DataFrame:
+    """Replay a headed readings file: every field read as text, rows with a
+    well-formed date published in file order to the raw topic folder (no
+    shuffle, so each split keeps its order); returns the topic's messages."""
+    use_utc(spark)
+    readings = read_text_csv(spark, csv_path, keep_empty_strings=True)
+    write_topic(replay_messages(readings), raw_topic)
+    return spark.read.parquet(raw_topic).select("value")
+
+
 def raw_json_roundtrip(spark: SparkSession, base_dir: str) -> DataFrame:
     """Encode every reading as a raw message and decode it again."""
     readings = read_readings(spark, base_dir)
@@ -210,6 +239,6 @@ def csv_roundtrip(spark: SparkSession, base_dir: str) -> DataFrame:
 
     The files go to a new folder below the session's checkpoint folder.
     """
-    path = scratch_dir(spark, "readings-csv")
+    path = f"{scratch_dir(spark, 'readings-csv')}/readings"
     write_text_csv(read_readings(spark, base_dir), path)
     return read_text_csv(spark, path)

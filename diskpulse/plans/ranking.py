@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 from diskpulse.functions import window_start_ms
 from diskpulse.operators import failures as ops
 from diskpulse.plans.cleaning import CLEAN_READINGS_SQL, clean_readings_of
-from diskpulse.schemas import DAY_MS, RANKING_OUTPUTS, RANKING_SLOTS
+from diskpulse.schemas import DAY_MS, RANKING_OUTPUT_SCHEMA, RANKING_OUTPUTS, RANKING_SLOTS
+from diskpulse.session import scratch_dir
+from diskpulse.sources.results import read_by_output, write_by_output
 
 def daily_failures_sql(clean_sql: str = CLEAN_READINGS_SQL) -> str:
     """Daily failures per vault; disks as a sorted distinct list."""
@@ -144,10 +146,15 @@ def failure_ranking_all(spark: SparkSession, base_dir: str) -> DataFrame:
     return ops.ranking_records(ops.top_vaults(ops.whole_period_peaks(activity)))
 
 
-def failure_ranking_multi(spark: SparkSession, base_dir: str) -> DataFrame:
+def failure_ranking_multi(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Rankings at 1, 3 and 23 days from one daily aggregation, tagged
-    ``query2_day``, ``query2_3days`` and ``query2_alldays``."""
-    return ops.failure_ranking_by_output(daily_failures_of(spark, base_dir), RANKING_OUTPUTS)
+    ``query2_day``, ``query2_3days`` and ``query2_alldays``; one result set is
+    written per output name under ``out_dir`` (a new folder below the
+    checkpoint folder when not given) and returned as read back."""
+    results = ops.failure_ranking_by_output(daily_failures_of(spark, base_dir), RANKING_OUTPUTS)
+    out_dir = out_dir or f"{scratch_dir(spark, 'ranking-outputs')}/results"
+    write_by_output(results, out_dir)
+    return read_by_output(spark, out_dir, RANKING_OUTPUT_SCHEMA)
 
 
 def failure_ranking_long(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -12,7 +12,9 @@ from diskpulse.operators.temperature import (
     vault_temperature_whole_period,
 )
 from diskpulse.plans.cleaning import CLEAN_READINGS_SQL, clean_readings_of
-from diskpulse.schemas import DAY_MS, TEMPERATURE_OUTPUTS
+from diskpulse.schemas import DAY_MS, TEMPERATURE_OUTPUT_SCHEMA, TEMPERATURE_OUTPUTS
+from diskpulse.session import scratch_dir
+from diskpulse.sources.results import read_by_output, write_by_output
 
 
 def temperature_sql(size_days: int, clean_sql: str = CLEAN_READINGS_SQL) -> str:
@@ -79,10 +81,15 @@ def vault_temperature_all(spark: SparkSession, base_dir: str) -> DataFrame:
     return vault_temperature_whole_period(clean_readings_of(spark, base_dir))
 
 
-def vault_temperature_multi(spark: SparkSession, base_dir: str) -> DataFrame:
+def vault_temperature_multi(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """All three window sizes from one scan, tagged ``query1_day``,
-    ``query1_3days`` and ``query1_alldays``."""
-    return vault_temperature_outputs(clean_readings_of(spark, base_dir), TEMPERATURE_OUTPUTS)
+    ``query1_3days`` and ``query1_alldays``; one result set is written per
+    output name under ``out_dir`` (a new folder below the checkpoint folder
+    when not given) and returned as read back."""
+    results = vault_temperature_outputs(clean_readings_of(spark, base_dir), TEMPERATURE_OUTPUTS)
+    out_dir = out_dir or f"{scratch_dir(spark, 'temperature-outputs')}/results"
+    write_by_output(results, out_dir)
+    return read_by_output(spark, out_dir, TEMPERATURE_OUTPUT_SCHEMA)
 
 
 def vault_temperature_from_daily(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql.types import (
     ArrayType,
     BooleanType,
+    DoubleType,
     IntegerType,
     LongType,
     StringType,
@@ -97,8 +98,25 @@ RANKING_ENTRY_TYPE = StructType(
     ]
 )
 RANKING_TYPE = ArrayType(RANKING_ENTRY_TYPE)
+RANKING_OUTPUT_SCHEMA = StructType(
+    [
+        StructField("output", StringType()),
+        StructField("ts", LongType()),
+        StructField("ranking", RANKING_TYPE),
+    ]
+)
 
 TEMPERATURE_RESULT_COLUMNS = ["ts", "vault_id", "count", "mean_s194", "stddev_s194"]
+TEMPERATURE_OUTPUT_SCHEMA = StructType(
+    [
+        StructField("output", StringType()),
+        StructField("ts", LongType()),
+        StructField("vault_id", IntegerType()),
+        StructField("count", LongType()),
+        StructField("mean_s194", DoubleType()),
+        StructField("stddev_s194", DoubleType()),
+    ]
+)
 
 # Number of ranking slots in a result and in the wide report layout.
 RANKING_SLOTS = 10
