@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from diskpulse.operators import failures as failure_ops
-from diskpulse.operators.cleaning import clean_events, keep_valid_timestamps
+from diskpulse.operators.cleaning import clean_events
+from diskpulse.operators.publishing import cleaned_messages, replay_messages
 from diskpulse.operators.temperature import vault_temperature_outputs
 from diskpulse.plans.cleaning import clean_readings_of, clean_rules_sql
 from diskpulse.plans.ranking import ranking_outputs_sql
@@ -124,16 +125,6 @@ def as_clean_event_rows(events: DataFrame) -> DataFrame:
     )
 
 
-def clean_topic_messages(raw_messages: DataFrame) -> DataFrame:
-    """Clean events of raw messages as clean-topic messages: each keeps its
-    message id and append time, and carries a JSON object ``value``."""
-    events = clean_events(
-        codec.decode_raw_messages(raw_messages, keep=("msg_id", "msg_time")),
-        keep=("msg_id", "msg_time"),
-    )
-    return events.select("msg_id", "msg_time", codec.encode_clean_event().alias("value"))
-
-
 def clean_disk_messages(spark: SparkSession, base_dir: str, clean_topic: str | None = None) -> DataFrame:
     """The standalone cleaner as a batch job: the raw topic from its first
     message, each clean row published as a JSON object to the clean topic
@@ -142,7 +133,7 @@ def clean_disk_messages(spark: SparkSession, base_dir: str, clean_topic: str | N
     events decoded."""
     use_utc(spark)
     clean_topic = clean_topic or f"{scratch_dir(spark, 'clean-topic')}/messages"
-    write_topic(clean_topic_messages(read_disk_messages(spark, base_dir)), clean_topic)
+    write_topic(cleaned_messages(read_disk_messages(spark, base_dir)), clean_topic)
     published = spark.read.schema(MESSAGE_SCHEMA).parquet(clean_topic)
     return as_clean_event_rows(codec.decode_clean_messages(published))
 
@@ -197,13 +188,6 @@ def failure_ranking_precleaned(spark: SparkSession, base_dir: str) -> DataFrame:
 # --------------------------------------------------------------------------
 
 
-def replay_messages(readings: DataFrame) -> DataFrame:
-    """Readings with a well-formed date, each as a raw JSON-array message."""
-    return keep_valid_timestamps(readings).select(
-        codec.encode_raw_reading(READING_COLUMNS).alias("value")
-    )
-
-
 def replay_readings(spark: SparkSession, base_dir: str) -> DataFrame:
     """Replay the readings table as raw messages (``value``)."""
     use_utc(spark)
