@@ -143,11 +143,6 @@ def decode_clean_messages(spark: SparkSession, base_dir: str) -> DataFrame:
     return codec.decode_clean_messages(read_clean_messages(spark, base_dir))
 
 
-def publish_clean_events(events: DataFrame) -> DataFrame:
-    """Clean events as messages: ``msg_id`` and a JSON object ``value``."""
-    return events.select("msg_id", codec.encode_clean_event().alias("value"))
-
-
 # --------------------------------------------------------------------------
 # Backfills from the topics
 # --------------------------------------------------------------------------
