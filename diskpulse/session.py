@@ -27,14 +27,22 @@ def checkpoint_root(spark: SparkSession) -> str:
     shared file system).  Only when the session has none, as in local tests, a
     fresh folder under the system temporary directory is created and set.
     """
-    current = spark.sparkContext.getCheckpointDir()
-    if current:
-        return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
+    try:
+        context = spark.sparkContext
+    except Exception:
+        # Remote (Spark Connect) sessions have no local context; the server
+        # side then owns the checkpoint folder through the setting.
+        context = None
+    if context is not None and context.getCheckpointDir():
+        return context.getCheckpointDir()
     if not configured:
         configured = tempfile.mkdtemp(prefix="diskpulse-checkpoints-")
-    spark.sparkContext.setCheckpointDir(configured)
-    return spark.sparkContext.getCheckpointDir() or configured
+        spark.conf.set("spark.checkpoint.dir", configured)
+    if context is not None:
+        context.setCheckpointDir(configured)
+        return context.getCheckpointDir() or configured
+    return configured
 
 
 def scratch_dir(spark: SparkSession, name: str) -> str:
