@@ -63,6 +63,7 @@ JOBS = {
     "stream_vault_temperature_precleaned": streams.stream_vault_temperature_precleaned,
     "stream_failure_ranking_precleaned": streams.stream_failure_ranking_precleaned,
     "stream_late_rows": streams.stream_late_rows,
+    "stream_late_rows_precleaned": streams.stream_late_rows_precleaned,
     "stream_clean_disk_messages": streams.stream_clean_disk_messages,
     "stream_two_hop_temperature": streams.stream_two_hop_temperature,
     "stream_two_hop_ranking": streams.stream_two_hop_ranking,
