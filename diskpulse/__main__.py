@@ -29,6 +29,7 @@ JOBS = {
     "vault_temperature_all": temperature.vault_temperature_all,
     "vault_temperature_multi": temperature.vault_temperature_multi,
     "vault_temperature_from_daily": temperature.vault_temperature_from_daily,
+    "vault_temperature_by_model": temperature.vault_temperature_by_model,
     "daily_failures": ranking.daily_failures,
     "peak_daily_failures": ranking.peak_daily_failures,
     "failure_ranking_1d": ranking.failure_ranking_1d,

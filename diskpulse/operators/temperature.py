@@ -75,14 +75,14 @@ def finish_moments(moments: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def daily_moments(readings: DataFrame) -> DataFrame:
-    """Exact temperature moments per vault and UTC day (``day_ts`` epoch ms).
+def daily_moments(readings: DataFrame, keys: Sequence[str] = ("vault_id",)) -> DataFrame:
+    """Exact temperature moments per UTC day (``day_ts`` epoch ms) and ``keys``.
 
-    ``readings`` needs ``event_time``, ``vault_id`` and
-    ``s194_temperature_celsius``.  One partial + final hash aggregation.
+    ``readings`` needs ``event_time``, ``s194_temperature_celsius`` and the
+    key columns.  One partial + final hash aggregation.
     """
     day = window_start_ms(F.unix_millis("event_time"), DAY_MS)
-    return readings.groupBy(day.alias("day_ts"), F.col("vault_id")).agg(
+    return readings.groupBy(day.alias("day_ts"), *[F.col(k) for k in keys]).agg(
         *moment_columns(F.col("s194_temperature_celsius"))
     )
 
@@ -153,7 +153,7 @@ def vault_temperature_outputs(
 
 
 def temperature_from_daily_moments(
-    daily: DataFrame, outputs: Sequence[tuple[str, int]]
+    daily: DataFrame, outputs: Sequence[tuple[str, int]], keys: Sequence[str] = ("vault_id",)
 ) -> DataFrame:
     """Roll daily moments up into each named window size and finish them."""
     sizes = F.array(
@@ -165,13 +165,13 @@ def temperature_from_daily_moments(
     fanned = daily.select("*", F.explode(sizes).alias("o")).select(
         F.col("o.output").alias("output"),
         (F.col("day_ts") - F.pmod(F.col("day_ts"), F.col("o.size_ms"))).alias("ts"),
-        "vault_id",
+        *keys,
         "count",
         "s1",
         "s2",
     )
-    rolled = fanned.groupBy("output", "ts", "vault_id").agg(*merge_moment_columns())
-    return finish_moments(rolled, ["output", "ts", "vault_id"])
+    rolled = fanned.groupBy("output", "ts", *keys).agg(*merge_moment_columns())
+    return finish_moments(rolled, ["output", "ts", *keys])
 
 
 def pooled_from_daily_statistics(
@@ -221,6 +221,23 @@ def pooled_from_daily_statistics(
     )
 
 
+def vault_model_temperature(
+    clean: DataFrame,
+    outputs: Sequence[tuple[str, int]],
+    low: int = WATCHED_VAULTS[0],
+    high: int = WATCHED_VAULTS[1],
+) -> DataFrame:
+    """Statistics per watched vault and drive model at several window sizes.
+
+    Tells a hot vault from a hot model: the same moments as the vault
+    statistics, keyed by (vault, model), from one scan and one daily
+    aggregation.
+    """
+    watched = clean.where(F.col("vault_id").between(low, high))
+    daily = daily_moments(watched, keys=("vault_id", "model"))
+    return temperature_from_daily_moments(daily, outputs, keys=("vault_id", "model"))
+
+
 __all__ = [
     "TEMPERATURE_RESULT_COLUMNS",
     "WATCHED_VAULTS",
@@ -231,6 +248,7 @@ __all__ = [
     "temperature_from_daily_moments",
     "vault_temperature",
     "vault_temperature_outputs",
+    "vault_model_temperature",
     "vault_temperature_whole_period",
     "watched_vaults",
 ]

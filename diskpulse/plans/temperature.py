@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from diskpulse.operators.temperature import (
     pooled_from_daily_statistics,
+    vault_model_temperature,
     vault_temperature,
     vault_temperature_outputs,
     vault_temperature_whole_period,
@@ -61,6 +62,28 @@ def temperature_outputs_sql(clean_sql: str = CLEAN_READINGS_SQL) -> str:
 VAULT_TEMPERATURE_MULTI_SQL = temperature_outputs_sql()
 
 
+def _model_temperature_sql(size_days: int) -> str:
+    size = size_days * DAY_MS
+    return f"""
+SELECT epoch_ms(event_time) - (epoch_ms(event_time) % {size}) AS ts,
+       vault_id,
+       model,
+       count(*) AS count,
+       avg(s194_temperature_celsius) AS mean_s194,
+       CASE WHEN count(*) < 2 THEN 'NaN'::DOUBLE
+            ELSE stddev_samp(s194_temperature_celsius) END AS stddev_s194
+FROM ({CLEAN_READINGS_SQL}) AS clean
+WHERE vault_id BETWEEN 1000 AND 1020
+GROUP BY 1, 2, 3
+"""
+
+
+VAULT_TEMPERATURE_BY_MODEL_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS output, * FROM ({_model_temperature_sql(days)}) AS q{days}"
+    for name, days in TEMPERATURE_OUTPUTS
+)
+
+
 def vault_temperature_1d(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per vault and 1-day window."""
     return vault_temperature(clean_readings_of(spark, base_dir), 1 * DAY_MS)
@@ -96,3 +119,9 @@ def vault_temperature_from_daily(spark: SparkSession, base_dir: str) -> DataFram
     """3- and 23-day statistics rebuilt from the finished daily rows alone."""
     daily = vault_temperature_1d(spark, base_dir)
     return pooled_from_daily_statistics(daily, TEMPERATURE_OUTPUTS[1:])
+
+
+def vault_temperature_by_model(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Statistics per watched vault and drive model at 1, 3 and 23 days,
+    tagged like the vault statistics (``query1_day`` ...)."""
+    return vault_model_temperature(clean_readings_of(spark, base_dir), TEMPERATURE_OUTPUTS)
