@@ -67,7 +67,9 @@ def daily_activity(clean: DataFrame) -> DataFrame:
     )
 
 
-def _worst_day(keys: Sequence[Column | str], window_ts: Column, daily: DataFrame) -> DataFrame:
+def _worst_day(daily: DataFrame, window_ts: Column, keys: Sequence[str] = ()) -> DataFrame:
+    """Per ``keys``, window and vault: the day with most failures, earliest on
+    ties, with that day's count and disks (a ``max`` over an ordered struct)."""
     best = F.max(
         F.struct(
             F.col("failures").alias("failures"),
@@ -78,7 +80,7 @@ def _worst_day(keys: Sequence[Column | str], window_ts: Column, daily: DataFrame
     return daily.groupBy(*keys, window_ts.alias("window_ts"), F.col("vault_id")).agg(
         best.alias("peak")
     ).select(
-        *[k if isinstance(k, str) else k for k in keys],
+        *keys,
         F.col("window_ts").alias("ts"),
         "vault_id",
         (-F.col("peak.neg_day")).alias("day_ts"),
@@ -93,7 +95,7 @@ def peak_daily_failures(daily: DataFrame, size_ms: int, origin_ms: int = 0) -> D
     ``daily`` has ``ts`` (day start), ``vault_id``, ``failures``, ``disks``.  A
     day belongs to the window holding its start.
     """
-    return _worst_day([], window_start_ms(F.col("ts"), size_ms, origin_ms), daily)
+    return _worst_day(daily, window_start_ms(F.col("ts"), size_ms, origin_ms))
 
 
 def peak_daily_failures_by_output(
@@ -116,7 +118,7 @@ def peak_daily_failures_by_output(
         "disks",
     )
     window_ts = F.col("ts") - F.pmod(F.col("ts"), F.col("size_ms"))
-    return _worst_day(["output"], window_ts, fanned)
+    return _worst_day(fanned, window_ts, keys=["output"])
 
 
 def whole_period_peaks(activity: DataFrame) -> DataFrame:
