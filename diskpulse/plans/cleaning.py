@@ -13,7 +13,7 @@ from diskpulse.operators.cleaning import (
     keep_valid_timestamps,
 )
 from diskpulse.operators.temperature import watched_vaults
-from diskpulse.session import use_utc
+from diskpulse.session import spread, use_utc
 from diskpulse.sources.tables import read_readings
 
 # The cleaning rules as SQL over the text columns of ``smart_readings``.
@@ -88,9 +88,10 @@ WHERE failure
 
 
 def clean_readings_of(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Clean events of the readings table (only the six used columns are read)."""
+    """Clean events of the readings table (only the six used columns are read,
+    spread over all cores when the table has few splits)."""
     use_utc(spark)
-    return clean_events(read_readings(spark, base_dir))
+    return clean_events(spread(checked_fields(read_readings(spark, base_dir))))
 
 
 def valid_timestamps(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -19,7 +19,7 @@ from diskpulse.schemas import (
     READING_COLUMNS,
     TEMPERATURE_OUTPUTS,
 )
-from diskpulse.session import scratch_dir, use_utc
+from diskpulse.session import scratch_dir, spread, use_utc
 from diskpulse.sources import messages as codec
 from diskpulse.sources.csv_files import read_text_csv, write_text_csv
 from diskpulse.sources.results import write_topic
@@ -101,7 +101,7 @@ CLEAN_JSON_ROUNDTRIP_SQL = clean_rules_sql("smart_readings")
 
 def raw_message_decode(spark: SparkSession, base_dir: str) -> DataFrame:
     """Raw messages with the seven used positions named, as text."""
-    return codec.decode_raw_messages(read_disk_messages(spark, base_dir))
+    return codec.decode_raw_messages(spread(read_disk_messages(spark, base_dir)))
 
 
 def clean_message_events(messages: DataFrame) -> DataFrame:
@@ -140,7 +140,7 @@ def clean_disk_messages(spark: SparkSession, base_dir: str, clean_topic: str | N
 
 def decode_clean_messages(spark: SparkSession, base_dir: str) -> DataFrame:
     """Typed events of the pre-cleaned topic, not validated again."""
-    return codec.decode_clean_messages(read_clean_messages(spark, base_dir))
+    return codec.decode_clean_messages(spread(read_clean_messages(spark, base_dir)))
 
 
 # --------------------------------------------------------------------------
@@ -150,7 +150,7 @@ def decode_clean_messages(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def _message_events(spark: SparkSession, base_dir: str) -> DataFrame:
     use_utc(spark)
-    return clean_message_events(read_disk_messages(spark, base_dir))
+    return clean_message_events(spread(read_disk_messages(spark, base_dir)))
 
 
 def vault_temperature_messages(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 import tempfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 UTC = "UTC"
 
@@ -57,3 +57,20 @@ def scratch_dir(spark: SparkSession, name: str) -> str:
         return f"{root.rstrip('/')}/{name}-{uuid.uuid4().hex}"
     os.makedirs(root, exist_ok=True)
     return tempfile.mkdtemp(prefix=f"{name}-", dir=root)
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread rows over all cores when the input has fewer splits than cores.
+
+    Parsing and validating text is CPU-bound per row; an input of a few large
+    files (or one row group) would otherwise be parsed by a few tasks while
+    the rest of the cluster idles.  A large input already has more splits
+    than cores and passes through unchanged, so no shuffle is added at scale.
+    Not for jobs that must keep the input's row order.
+    """
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        return df
+    return df.repartition(cores) if splits < cores else df
