@@ -59,6 +59,7 @@ JOBS = {
     "latency_rollup": metrics.latency_rollup,
     "throughput_rollup": metrics.throughput_rollup,
     "vault_failure_rate_daily": fleet.vault_failure_rate_daily,
+    "disk_temperature_outliers": fleet.disk_temperature_outliers,
     "stream_vault_temperature": streams.stream_vault_temperature,
     "stream_failure_ranking": streams.stream_failure_ranking,
     "stream_vault_temperature_precleaned": streams.stream_vault_temperature_precleaned,

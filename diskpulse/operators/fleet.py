@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from diskpulse.functions import day_start_ms
+from diskpulse.operators.temperature import daily_moments, finish_moments
 
 
 def daily_failure_rate(clean: DataFrame) -> DataFrame:
@@ -29,3 +30,37 @@ def daily_failure_rate(clean: DataFrame) -> DataFrame:
         "failures",
         (F.col("failures") * F.lit(1000.0) / F.col("disks_reporting")).alias("failures_per_1000"),
     )
+
+
+def temperature_outliers(clean: DataFrame, threshold: float = 3.0) -> DataFrame:
+    """Readings more than ``threshold`` sample standard deviations away from
+    their vault's mean temperature of that UTC day.
+
+    The daily statistics come from the exact moments of
+    :mod:`diskpulse.operators.temperature` (one row per vault and day) and are
+    joined back to the readings on (day, vault).  Spark chooses the join: the
+    statistics side is small, so adaptive execution broadcasts it when its
+    measured size allows, and splits a hot vault's partition otherwise.
+    Vault-days with fewer than two readings or no spread have no outliers.
+    """
+    stats = finish_moments(daily_moments(clean), ["day_ts", "vault_id"]).where(
+        (F.col("count") >= 2) & (F.col("stddev_s194") > 0)
+    )
+    readings = clean.select(
+        day_start_ms(F.col("event_time")).alias("day_ts"),
+        "vault_id",
+        "serial_number",
+        "model",
+        "s194_temperature_celsius",
+    )
+    joined = readings.join(stats, ["day_ts", "vault_id"])
+    deviation = F.abs(F.col("s194_temperature_celsius") - F.col("mean_s194"))
+    return joined.where(deviation > F.lit(threshold) * F.col("stddev_s194")).select(
+        F.col("day_ts").alias("ts"),
+        "vault_id",
+        "serial_number",
+        "model",
+        "s194_temperature_celsius",
+        "mean_s194",
+        "stddev_s194",
+    )

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from diskpulse.operators.fleet import daily_failure_rate
+from diskpulse.operators.fleet import daily_failure_rate, temperature_outliers
 from diskpulse.plans.cleaning import CLEAN_READINGS_SQL, clean_readings_of
 from diskpulse.schemas import DAY_MS
 
@@ -22,3 +22,27 @@ GROUP BY 1, 2
 def vault_failure_rate_daily(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per vault and day: reporting disks, failures and failures per 1000 disks."""
     return daily_failure_rate(clean_readings_of(spark, base_dir))
+
+
+DISK_TEMPERATURE_OUTLIERS_SQL = f"""
+WITH clean AS ({CLEAN_READINGS_SQL}),
+readings AS (
+  SELECT epoch_ms(event_time) - epoch_ms(event_time) % {DAY_MS} AS ts, vault_id, serial_number,
+         model, s194_temperature_celsius
+  FROM clean
+),
+stats AS (
+  SELECT ts, vault_id, avg(s194_temperature_celsius) AS mean_s194,
+         stddev_samp(s194_temperature_celsius) AS stddev_s194
+  FROM readings GROUP BY 1, 2 HAVING count(*) >= 2
+)
+SELECT r.ts, r.vault_id, r.serial_number, r.model, r.s194_temperature_celsius,
+       s.mean_s194, s.stddev_s194
+FROM readings r JOIN stats s USING (ts, vault_id)
+WHERE s.stddev_s194 > 0 AND abs(r.s194_temperature_celsius - s.mean_s194) > 3 * s.stddev_s194
+"""
+
+
+def disk_temperature_outliers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Readings more than three standard deviations from their vault's daily mean."""
+    return temperature_outliers(clean_readings_of(spark, base_dir))
