@@ -214,12 +214,9 @@ def near_duplicates(docs: DataFrame, similarity_percent: int = 80) -> DataFrame:
 
     same = ["n_shingles", "sum_a", "sum_b"]
     named = sketches.where("n_shingles > 0 and doc_id is not null")
-    copies = named.groupBy(*same).agg(F.min("doc_id").alias("least"), F.count("*").alias("n")).where("n > 1").drop("n")
-    folded = sketches.join(copies, same, "left").select(
-        "doc_id", "n_shingles", "first", "second", "agree", F.coalesce("least", "doc_id").alias("least")
-    )
-    distinct = folded.where("n_shingles > 0 and doc_id = least").dropDuplicates(["doc_id"]).drop("least")
-    distinct.write.parquet(f"{folder}/distinct")
+    tables = F.struct("first", "second", "agree")
+    one = named.groupBy(*same).agg(F.min("doc_id").alias("least"), F.min_by(tables, "doc_id").alias("tables"))
+    one.select(*same, F.col("least").alias("doc_id"), "tables.*").write.parquet(f"{folder}/distinct")
     distinct = spark.read.parquet(f"{folder}/distinct")
 
     hung = _families(distinct)
@@ -238,7 +235,8 @@ def near_duplicates(docs: DataFrame, similarity_percent: int = 80) -> DataFrame:
     roots = components(members.mapInArrow(_links(similarity_percent), "a long, b long"))
 
     return (
-        sketches.join(copies, same, "left")
+        sketches.select("doc_id", *same)
+        .join(distinct.select(*same, F.col("doc_id").alias("least")), same, "left")
         .select("doc_id", "n_shingles", F.expr("nvl2(doc_id, coalesce(least, doc_id), null)").alias("id"))
         .join(roots, "id", "left")
         .select("doc_id", "n_shingles", F.coalesce("root", "id").alias("component_id"))
