@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from diskpulse.functions import (
+    day_start_ms,
     failure_flag,
     is_present,
     parse_reading_time,
@@ -61,6 +62,19 @@ def keep_required_fields(raw: DataFrame) -> DataFrame:
     )
 
 
+def may_have_failed(raw: DataFrame) -> DataFrame:
+    """Rows whose failure text can be a failure; few are, so this goes before all parsing.
+
+    The comparison reaches the scan, which skips row groups without failures.
+    """
+    return raw.where((F.col("failure") != "0") & F.col("failure").rlike("[1-9]"))
+
+
+def in_vaults(raw: DataFrame, low: int, high: int) -> DataFrame:
+    """Rows of the vaults from ``low`` to ``high``, by the vault's text alone."""
+    return raw.where(vault_number(F.col("vault_id")).between(low, high))
+
+
 def clean_events(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Validate and type raw readings into clean events.
 
@@ -91,3 +105,8 @@ def clean_events(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
         & F.col("vault_id").isNotNull()
         & F.col("s194_temperature_celsius").isNotNull()
     ).select(*keep, *CLEAN_EVENT_COLUMNS)
+
+
+def first_day(clean: DataFrame) -> int | None:
+    """The UTC midnight (epoch ms) before the earliest clean reading; None without any."""
+    return clean.agg(F.min(day_start_ms(F.col("event_time"))).alias("day")).first().day

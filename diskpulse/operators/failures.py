@@ -31,13 +31,6 @@ def disk() -> Column:
     return F.struct(F.col("model"), F.col("serial_number"))
 
 
-def failed_disks(clean: DataFrame) -> DataFrame:
-    """Clean readings reporting a failure, with vault, model and serial."""
-    return clean.where(F.col("failure")).select(
-        "event_time", "vault_id", "model", "serial_number"
-    )
-
-
 def daily_failures(clean: DataFrame) -> DataFrame:
     """Per vault and UTC day: failure rows (repeats count) and distinct disks.
 
@@ -53,20 +46,6 @@ def daily_failures(clean: DataFrame) -> DataFrame:
     )
 
 
-def daily_activity(clean: DataFrame) -> DataFrame:
-    """Per vault and day with any clean reading: failures and failed disks.
-
-    Like :func:`daily_failures` but keeps days without failures (``failures``
-    0), so the first day of the data is known from the same aggregation.
-    """
-    return clean.groupBy(
-        day_start_ms(F.col("event_time")).alias("ts"), F.col("vault_id")
-    ).agg(
-        F.count_if(F.col("failure")).alias("failures"),
-        F.sort_array(F.collect_set(F.when(F.col("failure"), disk()))).alias("disks"),
-    )
-
-
 def _worst_day(daily: DataFrame, window_ts: Column, keys: Sequence[str] = ()) -> DataFrame:
     """Per ``keys``, window and vault: the day with most failures, earliest on
     ties, with that day's count and disks (a ``max`` over an ordered struct)."""
@@ -121,37 +100,9 @@ def peak_daily_failures_by_output(
     return _worst_day(fanned, window_ts, keys=["output"])
 
 
-def whole_period_peaks(activity: DataFrame) -> DataFrame:
-    """Worst day per vault over one window covering every day of data.
-
-    ``activity`` is :func:`daily_activity` (days without failures included).
-    The window starts at the first active day of any vault: per vault, one
-    aggregation keeps its first day and its worst failure day; the global first
-    day is then a minimum over those per-vault rows (one row per vault, so the
-    unpartitioned window below is bounded by the number of vaults, not by the
-    readings).
-    """
-    best = F.max(
-        F.when(
-            F.col("failures") > 0,
-            F.struct(
-                F.col("failures").alias("failures"),
-                (-F.col("ts")).alias("neg_day"),
-                F.col("disks").alias("disks"),
-            ),
-        )
-    )
-    per_vault = activity.groupBy("vault_id").agg(
-        F.min("ts").alias("first_day"), best.alias("peak")
-    )
-    everything = Window.partitionBy()
-    return per_vault.select(
-        F.min("first_day").over(everything).alias("ts"),
-        "vault_id",
-        (-F.col("peak.neg_day")).alias("day_ts"),
-        F.col("peak.failures").alias("failures"),
-        F.col("peak.disks").alias("disks"),
-    ).where(F.col("failures").isNotNull())
+def whole_period_peaks(daily: DataFrame, first_day_ms: int | None) -> DataFrame:
+    """Worst day per vault over one window that starts on ``first_day_ms``."""
+    return _worst_day(daily, F.lit(first_day_ms).cast("bigint"))
 
 
 def top_vaults(

@@ -13,14 +13,14 @@ def daily_failure_rate(clean: DataFrame) -> DataFrame:
     """Per vault and UTC day: reporting disks, failure rows and failures per
     1000 reporting disks.
 
-    Reporting disks are the distinct serial numbers with a clean reading that
-    day; raw failure counts alone favour large vaults, the rate does not.
+    Reporting disks are the distinct models and serial numbers with a clean
+    reading that day; raw failure counts alone favour large vaults, the rate does not.
     Spark plans the distinct count as an aggregation keyed by (day, vault,
-    serial) first, so a large vault spreads over many tasks.
+    disk) first, so a large vault spreads over many tasks.
     """
     day = day_start_ms(F.col("event_time")).alias("ts")
     per_vault = clean.groupBy(day, F.col("vault_id")).agg(
-        F.count_distinct("serial_number").alias("disks_reporting"),
+        F.count_distinct("model", "serial_number").alias("disks_reporting"),
         F.count_if(F.col("failure")).alias("failures"),
     )
     return per_vault.select(

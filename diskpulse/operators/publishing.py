@@ -7,6 +7,7 @@ the same messages.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,11 +22,26 @@ TEMPERATURE_PREFIX = "query1"
 RANKING_PREFIX = "query2"
 
 
-def replay_messages(readings: DataFrame) -> DataFrame:
+def replay_messages(readings: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Readings with a well-formed date, each as a raw JSON-array message."""
-    return keep_valid_timestamps(readings).select(
-        codec.encode_raw_reading(READING_COLUMNS).alias("value")
-    )
+    return keep_valid_timestamps(readings).select(*keep, codec.encode_raw_reading(READING_COLUMNS).alias("value"))
+
+
+def replay_in_order(readings: DataFrame, files: Sequence[str], batch: int = 0) -> DataFrame:
+    """Raw messages with ``msg_id`` and ``msg_time`` in the order of files and their rows.
+
+    ``readings`` come straight from headed CSV files, their path in ``file``; ``files``
+    are the paths, which go by name.  Spark deals files out by size, but never splits
+    one, so a row's running number within its task orders the rows of a file.  All
+    messages have the time of the replay; a later ``batch`` has larger ids.
+    """
+    spark = readings.sparkSession
+    places = spark.createDataFrame([(path, place) for place, path in enumerate(sorted(files))], "file string, place long")
+    row = F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1)
+    numbered = readings.withColumn("row", row).join(places, "file")
+    msg_id = F.lit(batch << 48) + F.shiftleft("place", 33) + F.col("row")
+    now = F.lit(datetime.now(UTC))
+    return replay_messages(numbered.withColumns({"msg_id": msg_id, "msg_time": now}), keep=MESSAGE_COLUMNS)
 
 
 def raw_to_events(messages: DataFrame, keep: Sequence[str] = MESSAGE_COLUMNS) -> DataFrame:

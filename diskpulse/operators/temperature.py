@@ -116,24 +116,11 @@ def vault_temperature(
 
 
 def vault_temperature_whole_period(
-    clean: DataFrame, low: int = WATCHED_VAULTS[0], high: int = WATCHED_VAULTS[1]
+    clean: DataFrame, first_day_ms: int | None, low: int = WATCHED_VAULTS[0], high: int = WATCHED_VAULTS[1]
 ) -> DataFrame:
-    """Statistics per vault over one window that covers every reading.
-
-    The window starts at the UTC midnight of the day of the earliest clean
-    reading of any vault.  One aggregation per vault (all vaults, so the
-    earliest day is known) feeds both the statistics and the window start: a
-    minimum over the per-vault rows, whose number is that of the vaults.
-    """
-    per_vault = clean.groupBy("vault_id").agg(
-        F.min("event_time").alias("first_time"),
-        *moment_columns(F.col("s194_temperature_celsius")),
-    )
-    first_day = window_start_ms(
-        F.unix_millis(F.min("first_time").over(Window.partitionBy())), DAY_MS
-    )
-    watched = per_vault.withColumn("ts", first_day).where(F.col("vault_id").between(low, high))
-    return finish_moments(watched, ["ts", "vault_id"])
+    """Statistics per vault over one window that starts on ``first_day_ms``."""
+    moments = watched_vaults(clean, low, high).groupBy("vault_id").agg(*moment_columns(F.col("s194_temperature_celsius")))
+    return finish_moments(moments.withColumn("ts", F.lit(first_day_ms).cast("bigint")), ["ts", "vault_id"])
 
 
 def vault_temperature_outputs(

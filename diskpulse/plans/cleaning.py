@@ -3,17 +3,18 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from diskpulse.operators.cleaning import (
     checked_fields,
     clean_events,
+    in_vaults,
     keep_required_fields,
     keep_valid_identifiers,
     keep_valid_timestamps,
+    may_have_failed,
 )
-from diskpulse.operators.temperature import watched_vaults
-from diskpulse.session import spread, use_utc
+from diskpulse.operators.temperature import WATCHED_VAULTS, watched_vaults
+from diskpulse.session import use_utc
 from diskpulse.sources.tables import read_readings
 
 # The cleaning rules as SQL over the text columns of ``smart_readings``.
@@ -88,10 +89,22 @@ WHERE failure
 
 
 def clean_readings_of(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Clean events of the readings table (only the six used columns are read,
-    spread over all cores when the table has few splits)."""
+    """Clean events of the readings table (only the six used columns are read)."""
     use_utc(spark)
-    return clean_events(spread(checked_fields(read_readings(spark, base_dir))))
+    return clean_events(checked_fields(read_readings(spark, base_dir)))
+
+
+def clean_failures_of(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Clean events that report a failure; other readings are left out unparsed."""
+    use_utc(spark)
+    raw = may_have_failed(checked_fields(read_readings(spark, base_dir)))
+    return clean_events(raw).where("failure")
+
+
+def clean_watched_of(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Clean events of the watched vaults; readings of others are left out unparsed."""
+    use_utc(spark)
+    return clean_events(in_vaults(checked_fields(read_readings(spark, base_dir)), *WATCHED_VAULTS))
 
 
 def valid_timestamps(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -117,12 +130,9 @@ def clean_readings(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def vault_range(spark: SparkSession, base_dir: str) -> DataFrame:
     """Clean readings of the vaults the temperature query watches."""
-    return watched_vaults(clean_readings_of(spark, base_dir))
+    return watched_vaults(clean_watched_of(spark, base_dir))
 
 
 def failed_disks(spark: SparkSession, base_dir: str) -> DataFrame:
     """Clean readings that report a disk failure, in every vault."""
-    clean = clean_readings_of(spark, base_dir)
-    return clean.where(F.col("failure")).select(
-        "event_time", "vault_id", "model", "serial_number"
-    )
+    return clean_failures_of(spark, base_dir).select("event_time", "vault_id", "model", "serial_number")

@@ -11,9 +11,9 @@ from diskpulse.schemas import DAY_MS
 VAULT_FAILURE_RATE_DAILY_SQL = f"""
 SELECT epoch_ms(event_time) - epoch_ms(event_time) % {DAY_MS} AS ts,
        vault_id,
-       count(DISTINCT serial_number) AS disks_reporting,
+       count(DISTINCT (model, serial_number)) AS disks_reporting,
        count(*) FILTER (WHERE failure) AS failures,
-       count(*) FILTER (WHERE failure) * 1000.0 / count(DISTINCT serial_number) AS failures_per_1000
+       count(*) FILTER (WHERE failure) * 1000.0 / count(DISTINCT (model, serial_number)) AS failures_per_1000
 FROM ({CLEAN_READINGS_SQL}) AS clean
 GROUP BY 1, 2
 """

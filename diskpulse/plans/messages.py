@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from diskpulse.operators import failures as failure_ops
 from diskpulse.operators.cleaning import clean_events
-from diskpulse.operators.publishing import cleaned_messages, replay_messages
+from diskpulse.operators.publishing import cleaned_messages, replay_in_order, replay_messages
 from diskpulse.operators.temperature import vault_temperature_outputs
 from diskpulse.plans.cleaning import clean_readings_of, clean_rules_sql
 from diskpulse.plans.ranking import ranking_outputs_sql
@@ -19,7 +19,7 @@ from diskpulse.schemas import (
     READING_COLUMNS,
     TEMPERATURE_OUTPUTS,
 )
-from diskpulse.session import scratch_dir, spread, use_utc
+from diskpulse.session import scratch_dir, use_utc
 from diskpulse.sources import messages as codec
 from diskpulse.sources.csv_files import read_text_csv, write_text_csv
 from diskpulse.sources.results import write_topic
@@ -101,7 +101,7 @@ CLEAN_JSON_ROUNDTRIP_SQL = clean_rules_sql("smart_readings")
 
 def raw_message_decode(spark: SparkSession, base_dir: str) -> DataFrame:
     """Raw messages with the seven used positions named, as text."""
-    return codec.decode_raw_messages(spread(read_disk_messages(spark, base_dir)))
+    return codec.decode_raw_messages(read_disk_messages(spark, base_dir))
 
 
 def clean_message_events(messages: DataFrame) -> DataFrame:
@@ -140,7 +140,7 @@ def clean_disk_messages(spark: SparkSession, base_dir: str, clean_topic: str | N
 
 def decode_clean_messages(spark: SparkSession, base_dir: str) -> DataFrame:
     """Typed events of the pre-cleaned topic, not validated again."""
-    return codec.decode_clean_messages(spread(read_clean_messages(spark, base_dir)))
+    return codec.decode_clean_messages(read_clean_messages(spark, base_dir))
 
 
 # --------------------------------------------------------------------------
@@ -150,7 +150,7 @@ def decode_clean_messages(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def _message_events(spark: SparkSession, base_dir: str) -> DataFrame:
     use_utc(spark)
-    return clean_message_events(spread(read_disk_messages(spark, base_dir)))
+    return clean_message_events(read_disk_messages(spark, base_dir))
 
 
 def vault_temperature_messages(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -190,13 +190,14 @@ def replay_readings(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def replay_file(spark: SparkSession, csv_path: str, raw_topic: str) -> DataFrame:
-    """Replay a headed readings file: every field read as text, rows with a
-    well-formed date published in file order to the raw topic folder (no
-    shuffle, so each split keeps its order); returns the topic's messages."""
+    """Replay headed readings files: every field read as text, rows with a
+    well-formed date published to the raw topic folder with ids in file and row
+    order; returns the topic's messages in that order."""
     use_utc(spark)
     readings = read_text_csv(spark, csv_path, keep_empty_strings=True)
-    write_topic(replay_messages(readings), raw_topic)
-    return spark.read.parquet(raw_topic).select("value")
+    messages = replay_in_order(readings.withColumn("file", F.input_file_name()), readings.inputFiles())
+    write_topic(messages, raw_topic)
+    return spark.read.schema(MESSAGE_SCHEMA).parquet(raw_topic).orderBy("msg_time", "msg_id").select("value")
 
 
 def raw_json_roundtrip(spark: SparkSession, base_dir: str) -> DataFrame:

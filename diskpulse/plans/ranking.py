@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from diskpulse.functions import window_start_ms
 from diskpulse.operators import failures as ops
-from diskpulse.plans.cleaning import CLEAN_READINGS_SQL, clean_readings_of
+from diskpulse.operators.cleaning import first_day
+from diskpulse.plans.cleaning import CLEAN_READINGS_SQL, clean_failures_of, clean_readings_of
 from diskpulse.schemas import DAY_MS, RANKING_OUTPUT_SCHEMA, RANKING_OUTPUTS, RANKING_SLOTS
 from diskpulse.session import scratch_dir
 from diskpulse.sources.results import read_by_output, write_by_output
@@ -110,7 +111,7 @@ HAVING count(*) > 0
 
 
 def daily_failures_of(spark: SparkSession, base_dir: str) -> DataFrame:
-    return ops.daily_failures(clean_readings_of(spark, base_dir))
+    return ops.daily_failures(clean_failures_of(spark, base_dir))
 
 
 def daily_failures(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -138,12 +139,11 @@ def failure_ranking_23d(spark: SparkSession, base_dir: str) -> DataFrame:
 def failure_ranking_all(spark: SparkSession, base_dir: str) -> DataFrame:
     """One ranking over the whole period, starting on the first day of data.
 
-    The first day is that of the earliest clean reading, failed or not.  One
-    aggregation per (day, vault) over all clean readings gives both the daily
-    failures and the active days; see :func:`diskpulse.operators.failures.whole_period_peaks`.
+    The first day is that of the earliest clean reading, failed or not.
     """
-    activity = ops.daily_activity(clean_readings_of(spark, base_dir))
-    return ops.ranking_records(ops.top_vaults(ops.whole_period_peaks(activity)))
+    start = first_day(clean_readings_of(spark, base_dir))
+    peaks = ops.whole_period_peaks(daily_failures_of(spark, base_dir), start)
+    return ops.ranking_records(ops.top_vaults(peaks))
 
 
 def failure_ranking_multi(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:

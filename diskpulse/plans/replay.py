@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from diskpulse.session import use_utc
 from diskpulse.sources.csv_files import read_text_csv_stream
+from diskpulse.sources.topics import MESSAGE_SCHEMA
 from diskpulse.streaming import pipelines
 
 
@@ -28,4 +29,4 @@ def replay_folder(
     query = pipelines.start_replay(readings, raw_topic, checkpoint_dir, available_now)
     if available_now:
         query.awaitTermination()
-    return spark.read.parquet(raw_topic).select("value")
+    return spark.read.schema(MESSAGE_SCHEMA).parquet(raw_topic).orderBy("msg_time", "msg_id").select("value")

@@ -12,7 +12,8 @@ from diskpulse.operators.temperature import (
     vault_temperature_outputs,
     vault_temperature_whole_period,
 )
-from diskpulse.plans.cleaning import CLEAN_READINGS_SQL, clean_readings_of
+from diskpulse.operators.cleaning import first_day
+from diskpulse.plans.cleaning import CLEAN_READINGS_SQL, clean_readings_of, clean_watched_of
 from diskpulse.schemas import DAY_MS, TEMPERATURE_OUTPUT_SCHEMA, TEMPERATURE_OUTPUTS
 from diskpulse.session import scratch_dir
 from diskpulse.sources.results import read_by_output, write_by_output
@@ -86,22 +87,23 @@ VAULT_TEMPERATURE_BY_MODEL_SQL = "\nUNION ALL\n".join(
 
 def vault_temperature_1d(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per vault and 1-day window."""
-    return vault_temperature(clean_readings_of(spark, base_dir), 1 * DAY_MS)
+    return vault_temperature(clean_watched_of(spark, base_dir), 1 * DAY_MS)
 
 
 def vault_temperature_3d(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per vault and 3-day window."""
-    return vault_temperature(clean_readings_of(spark, base_dir), 3 * DAY_MS)
+    return vault_temperature(clean_watched_of(spark, base_dir), 3 * DAY_MS)
 
 
 def vault_temperature_23d(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per vault and 23-day window (epoch-aligned, so a month spans two)."""
-    return vault_temperature(clean_readings_of(spark, base_dir), 23 * DAY_MS)
+    return vault_temperature(clean_watched_of(spark, base_dir), 23 * DAY_MS)
 
 
 def vault_temperature_all(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Per vault over one window covering the whole period."""
-    return vault_temperature_whole_period(clean_readings_of(spark, base_dir))
+    """Per vault over one window from the first day of any vault's readings."""
+    start = first_day(clean_readings_of(spark, base_dir))
+    return vault_temperature_whole_period(clean_watched_of(spark, base_dir), start)
 
 
 def vault_temperature_multi(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -109,7 +111,7 @@ def vault_temperature_multi(spark: SparkSession, base_dir: str, out_dir: str | N
     ``query1_3days`` and ``query1_alldays``; one result set is written per
     output name under ``out_dir`` (a new folder below the checkpoint folder
     when not given) and returned as read back."""
-    results = vault_temperature_outputs(clean_readings_of(spark, base_dir), TEMPERATURE_OUTPUTS)
+    results = vault_temperature_outputs(clean_watched_of(spark, base_dir), TEMPERATURE_OUTPUTS)
     out_dir = out_dir or f"{scratch_dir(spark, 'temperature-outputs')}/results"
     write_by_output(results, out_dir)
     return read_by_output(spark, out_dir, TEMPERATURE_OUTPUT_SCHEMA)
@@ -124,4 +126,4 @@ def vault_temperature_from_daily(spark: SparkSession, base_dir: str) -> DataFram
 def vault_temperature_by_model(spark: SparkSession, base_dir: str) -> DataFrame:
     """Statistics per watched vault and drive model at 1, 3 and 23 days,
     tagged like the vault statistics (``query1_day`` ...)."""
-    return vault_model_temperature(clean_readings_of(spark, base_dir), TEMPERATURE_OUTPUTS)
+    return vault_model_temperature(clean_watched_of(spark, base_dir), TEMPERATURE_OUTPUTS)

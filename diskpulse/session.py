@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 import tempfile
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 UTC = "UTC"
 
@@ -23,9 +23,10 @@ def use_utc(spark: SparkSession) -> None:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 
-    On a cluster this is ``spark.checkpoint.dir`` (set by the deployment to a
-    shared file system).  Only when the session has none, as in local tests, a
-    fresh folder under the system temporary directory is created and set.
+    On a cluster this is ``spark.checkpoint.dir``, which the deployment sets to a
+    shared file system; without it a job stops, since executors can't read each
+    other's local folders.  A local session that has none gets a fresh folder
+    under the system's temporary directory.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     try:
@@ -37,6 +38,9 @@ def checkpoint_root(spark: SparkSession) -> str:
     if context is not None and context.getCheckpointDir():
         return context.getCheckpointDir()
     if not configured:
+        master = spark.conf.get("spark.master", "")
+        if not master.startswith("local") or master.startswith("local-cluster"):
+            raise ValueError("spark.checkpoint.dir must name a folder that the driver and all executors share")
         configured = tempfile.mkdtemp(prefix="diskpulse-checkpoints-")
         spark.conf.set("spark.checkpoint.dir", configured)
     if context is not None:
@@ -57,20 +61,3 @@ def scratch_dir(spark: SparkSession, name: str) -> str:
         return f"{root.rstrip('/')}/{name}-{uuid.uuid4().hex}"
     os.makedirs(root, exist_ok=True)
     return tempfile.mkdtemp(prefix=f"{name}-", dir=root)
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Spread rows over all cores when the input has fewer splits than cores.
-
-    Parsing and validating text is CPU-bound per row; an input of a few large
-    files (or one row group) would otherwise be parsed by a few tasks while
-    the rest of the cluster idles.  A large input already has more splits
-    than cores and passes through unchanged, so no shuffle is added at scale.
-    Not for jobs that must keep the input's row order.
-    """
-    try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-    except Exception:
-        return df
-    return df.repartition(cores) if splits < cores else df

@@ -10,9 +10,8 @@ Topics carry one JSON document per message in a ``value`` text column:
   temperature statistics and ``[ts, [[vault_id, failures, [[model, serial],
   ...]], ...]]`` for rankings.
 
-Decoding uses Spark's VARIANT type where element kinds matter (one parse, and
-the JSON kind of every element is known), and ``from_json`` where the text may
-hold a bare ``NaN`` token, which only the latter accepts.  Encoding uses
+Decoding uses Spark's VARIANT type: one parse, and the JSON kind of every element
+is known.  A message must be one JSON document and nothing else.  Encoding uses
 ``to_json``; mixed-type positional arrays are built from VARIANT elements.
 """
 
@@ -44,6 +43,29 @@ def _is_integer(kind: Column) -> Column:
     return kind.isin(*_INTEGER_KINDS)
 
 
+def _document(value: Column) -> Column:
+    """The JSON document that a text consists of, as a VARIANT; null if it is anything else.
+
+    The parser stops at a document's end whatever follows it.  As the first of two
+    elements, the document must be followed by the second.
+    """
+    parts = F.try_parse_json(F.concat(F.lit("["), value, F.lit(",0]"))).try_cast("array<variant>")
+    return F.get(F.transform(F.array(parts), lambda p: F.when(F.size(p) == 2, F.get(p, 0))), 0)
+
+
+def _parsed(messages: DataFrame, keep: Sequence[str], document: Column) -> DataFrame:
+    """``keep`` and the parsed document ``_doc``.
+
+    It leaves a one-element ``inline``, so that what reads it doesn't parse again.
+    """
+    return messages.select(F.inline(F.array(F.struct(*[F.col(c) for c in keep], document.alias("_doc")))))
+
+
+def _elements(document: Column) -> Column:
+    """The elements of a JSON array; null for other kinds."""
+    return document.try_cast("array<variant>")
+
+
 # --------------------------------------------------------------------------
 # Raw readings as JSON arrays of strings
 # --------------------------------------------------------------------------
@@ -62,9 +84,8 @@ def encode_raw_reading(columns: Sequence[str] = READING_COLUMNS) -> Column:
     return F.to_json(F.slice(fields, F.lit(1), last))
 
 
-def raw_elements(value: Column) -> Column:
-    """The elements of a raw message as VARIANTs (NULL unless a JSON array)."""
-    return F.try_parse_json(value).try_cast("array<variant>")
+#: A bare number after any run of strings and other text.
+_BARE_NUMBER = r'\G((?:[^"0-9-]|"[^"\\]*+(?:\\.[^"\\]*+)*+")*+)(-?[0-9][0-9.eE+-]*)'
 
 
 def valid_raw_elements(elements: Column) -> Column:
@@ -80,26 +101,19 @@ def decode_raw_messages(messages: DataFrame, keep: Sequence[str] = ("msg_id",))
 
     Returns ``keep`` columns plus ``date``, ``serial_number``, ``model``,
     ``failure``, ``vault_id``, ``s9_power_on_hours`` and
-    ``s194_temperature_celsius`` as unchanged text.  Numbers are read as their
-    text (VARIANT renders decimals without trailing fraction zeros).
-
-    Each message is parsed once: the parsed elements come out of a one-element
-    ``inline``, so neither the validity filter nor the seven field extractions
-    re-parse the text.
+    ``s194_temperature_celsius`` as unchanged text.  A bare number is read as it is
+    written: such rare messages are read a second time with their numbers quoted.
     """
-    parsed = messages.select(
-        F.inline(
-            F.array(
-                F.struct(*[F.col(c) for c in keep], raw_elements(F.col("value")).alias("_elements"))
-            )
-        )
-    )
-    return parsed.where(valid_raw_elements(F.col("_elements"))).select(
-        *keep,
-        *[
-            F.get(F.col("_elements"), pos).cast("string").alias(name)
-            for name, pos in RAW_FIELD_POSITIONS.items()
-        ],
+    both = F.struct(_elements(_document(F.col("value"))).alias("elements"), F.col("value").alias("text"))
+    parsed = _parsed(messages, keep, both).select(*keep, "_doc.elements", "_doc.text")
+
+    def field(position: int) -> Column:
+        own = F.get(F.col("elements"), position)
+        quoted = F.from_json(F.regexp_replace("text", _BARE_NUMBER, '$1"$2"'), "array<string>")
+        return F.when(_kind(own) == "STRING", own.cast("string")).otherwise(F.get(quoted, position))
+
+    return parsed.where(valid_raw_elements(F.col("elements"))).select(
+        *keep, *[field(position).alias(name) for name, position in RAW_FIELD_POSITIONS.items()]
     )
 
 
@@ -117,6 +131,10 @@ CLEAN_EVENT_KEYS = [
 ]
 
 
+#: A timestamp counts microseconds in 64 bits.
+_LAST_MS = (2**63 - 1) // 1000
+
+
 def encode_clean_event() -> Column:
     """JSON object of a clean event; the time as epoch milliseconds."""
     return F.to_json(
@@ -137,17 +155,10 @@ def decode_clean_messages(messages: DataFrame, keep: Sequence[str] = ("msg_id",)
     A message is dropped when it does not parse or one of the six keys is
     missing or of the wrong JSON kind (integers for ``timestamp``, ``vault_id``
     and the temperature, strings for the identifiers, a boolean for
-    ``failure``).  Extra keys are ignored.
+    ``failure``), or when its time is beyond what a timestamp holds.  Extra keys are
+    ignored.
     """
-    # Parse once; the parsed document leaves a one-element ``inline`` so the
-    # field extractions below read it instead of re-parsing the text.
-    parsed = messages.select(
-        F.inline(
-            F.array(
-                F.struct(*[F.col(c) for c in keep], F.try_parse_json(F.col("value")).alias("_doc"))
-            )
-        )
-    )
+    parsed = _parsed(messages, keep, _document(F.col("value")))
     v = F.col("_doc")
 
     def item(key: str, kind: str) -> Column:
@@ -158,7 +169,10 @@ def decode_clean_messages(messages: DataFrame, keep: Sequence[str] = ("msg_id",)
 
     decoded = parsed.select(
         *keep,
-        F.when(_is_integer(kind_of("timestamp")), item("timestamp", "bigint")).alias("_ms"),
+        F.when(
+            _is_integer(kind_of("timestamp")) & item("timestamp", "bigint").between(-_LAST_MS, _LAST_MS),
+            item("timestamp", "bigint"),
+        ).alias("_ms"),
         F.when(kind_of("serial_number") == "STRING", item("serial_number", "string")).alias(
             "serial_number"
         ),
@@ -216,90 +230,68 @@ def encode_ranking_result() -> Column:
     return F.to_json(F.array(F.col("ts").cast("variant"), entries.cast("variant")))
 
 
-_INT_TEXT = r"\A-?[0-9]+\z"
-_NUMBER_TEXT = r"\A(-?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?|NaN)\z"
+#: A bare NaN, which is no JSON; outside strings, where results of numbers have none.
+_BARE_NAN = r'(?<!")\bNaN\b(?!")'
 
 
-def decode_temperature_results(messages: DataFrame, keep: Sequence[str] = ("topic",)) -> DataFrame:
-    """Five-element temperature results; others are dropped.
+def _integer(value: Column, kind: str) -> Column:
+    return F.when(_is_integer(_kind(value)), value.try_cast(kind))
 
-    ``from_json`` is used because results carry a bare ``NaN`` token for the
-    deviation of a one-reading group, which strict JSON (and VARIANT) rejects.
-    """
-    parts = F.from_json(F.col("value"), "array<string>")
-    # from_json renders a bare NaN token as the text "NaN" with its quotes.
-    p = [F.regexp_replace(F.get(parts, i), r'\A"NaN"\z', "NaN") for i in range(5)]
-    ok = (
-        (F.size(parts) == 5)
-        & p[0].rlike(_INT_TEXT)
-        & p[1].rlike(_INT_TEXT)
-        & p[2].rlike(_INT_TEXT)
-        & p[3].rlike(_NUMBER_TEXT)
-        & p[4].rlike(_NUMBER_TEXT)
-    )
-    typed = messages.select(
+
+def _text(value: Column) -> Column:
+    return F.when(_kind(value) == "STRING", value.cast("string"))
+
+
+def _number(value: Column) -> Column:
+    """A number, or NaN, bare or as the text that :func:`encode_temperature_result` writes."""
+    nan = F.when(_text(value) == "NaN", F.lit(float("nan")))
+    return F.when(_is_number(_kind(value)), value.try_cast("double")).otherwise(nan)
+
+
+def decode_temperature_results(messages: DataFrame, keep: Sequence[str] = ("topic",)) -> DataFrame:
+    """Five-element temperature results of the right kinds; others are dropped."""
+    document = _elements(_document(F.regexp_replace("value", _BARE_NAN, '"NaN"')))
+    parsed = _parsed(messages, keep, document).where(F.size("_doc") == 5)
+    part = [F.get("_doc", i) for i in range(5)]
+    typed = parsed.select(
         *keep,
-        F.when(ok, p[0].try_cast("bigint")).alias("ts"),
-        F.when(ok, p[1].try_cast("int")).alias("vault_id"),
-        F.when(ok, p[2].try_cast("bigint")).alias("count"),
-        F.when(ok, p[3].try_cast("double")).alias("mean_s194"),
-        F.when(ok, p[4].try_cast("double")).alias("stddev_s194"),
-    )
-    return typed.where(
-        F.col("ts").isNotNull()
-        & F.col("vault_id").isNotNull()
-        & F.col("count").isNotNull()
-        & F.col("mean_s194").isNotNull()
-        & F.col("stddev_s194").isNotNull()
+        _integer(part[0], "bigint").alias("ts"),
+        _integer(part[1], "int").alias("vault_id"),
+        _integer(part[2], "bigint").alias("count"),
+        _number(part[3]).alias("mean_s194"),
+        _number(part[4]).alias("stddev_s194"),
     )
+    return typed.dropna(subset=["ts", "vault_id", "count"]).where("mean_s194 is not null and stddev_s194 is not null")
 
 
 def decode_ranking_results(messages: DataFrame, keep: Sequence[str] = ("topic",)) -> DataFrame:
-    """Ranking results as ``ts`` and a typed ``ranking`` array; others dropped.
+    """Ranking results as ``ts`` and a typed ``ranking`` array; others are dropped.
 
-    Each nesting level is parsed with ``from_json`` into text elements, so
-    malformed entries are found at any depth.  Disk order is kept.
+    Every level must have the right length and kinds.  Disk order is kept.
     """
-    parts = F.from_json(F.col("value"), "array<string>")
-    entries = F.from_json(F.get(parts, 1), "array<string>")
-    parsed_entries = F.transform(entries, lambda e: F.from_json(e, "array<string>"))
-
-    def entry_struct(e: Column) -> Column:
-        disks = F.from_json(F.get(e, 2), "array<array<string>>")
-        return F.struct(
-            F.when(F.get(e, 0).rlike(_INT_TEXT), F.get(e, 0).try_cast("int")).alias("vault_id"),
-            F.when(F.get(e, 1).rlike(_INT_TEXT), F.get(e, 1).try_cast("bigint")).alias(
-                "failures"
+
+    def disk(value: Column) -> Column:
+        pair = _elements(value)
+        typed = F.struct(_text(F.get(pair, 0)).alias("model"), _text(F.get(pair, 1)).alias("serial_number"))
+        return F.when((F.size(pair) == 2) & typed["model"].isNotNull() & typed["serial_number"].isNotNull(), typed)
+
+    def entry(value: Column) -> Column:
+        parts = _elements(value)
+        return F.when(
+            F.size(parts) == 3,
+            F.struct(
+                _integer(F.get(parts, 0), "int").alias("vault_id"),
+                _integer(F.get(parts, 1), "bigint").alias("failures"),
+                F.transform(_elements(F.get(parts, 2)), disk).alias("disks"),
             ),
-            F.transform(
-                disks,
-                lambda d: F.when(
-                    F.size(d) == 2,
-                    F.struct(F.get(d, 0).alias("model"), F.get(d, 1).alias("serial_number")),
-                ),
-            ).alias("disks"),
         )
 
-    ranking = F.transform(
-        parsed_entries, lambda e: F.when(F.size(e) == 3, entry_struct(e))
+    parsed = _parsed(messages, keep, _elements(_document(F.col("value")))).where(F.size("_doc") == 2)
+    typed = parsed.select(
+        *keep, _integer(F.get("_doc", 0), "bigint").alias("ts"), F.transform(_elements(F.get("_doc", 1)), entry).alias("ranking")
     )
-    def entry_ok(s: Column) -> Column:
-        return (
-            s.isNotNull()
-            & s["vault_id"].isNotNull()
-            & s["failures"].isNotNull()
-            & s["disks"].isNotNull()
-            & F.forall(s["disks"], lambda d: d.isNotNull())
-        )
-
-    ok = (
-        (F.size(parts) == 2)
-        & F.get(parts, 0).rlike(_INT_TEXT)
-        & entries.isNotNull()
-        & F.forall(ranking, entry_ok)
+    whole = F.forall(
+        "ranking",
+        lambda e: e["vault_id"].isNotNull() & e["failures"].isNotNull() & F.forall(e["disks"], lambda d: d.isNotNull()),
     )
-    return messages.select(
-        *keep,
-        F.when(ok, F.get(parts, 0).try_cast("bigint")).alias("ts"),
-        F.when(ok, ranking).alias("ranking"),
-    ).where(F.col("ts").isNotNull())
+    return typed.where(F.col("ts").isNotNull() & whole)

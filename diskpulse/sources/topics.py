@@ -34,12 +34,14 @@ def read_folder_topic(
     folder: str,
     file_name: str | None = None,
     schema: StructType = MESSAGE_SCHEMA,
-    max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int | None = 200,
 ) -> DataFrame:
     """A Parquet folder as a message stream, from the earliest file.
 
     ``file_name`` restricts the stream to matching files of the folder (for a
-    topic stored as one file beside others).
+    topic stored as one file beside others).  A backlog is read in batches of
+    ``max_files_per_trigger`` files, oldest first, so files must land in the order
+    of their messages.
     """
     reader = spark.readStream.schema(schema)
     if file_name:

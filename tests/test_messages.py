@@ -156,3 +156,53 @@ def test_ranking_result_cells(spark):
     assert rows[1]["failures1"] == "3 (M, A, M, B)" and rows[1]["failures2"] == "2 ()"
     assert rows[2]["vault_id1"] is None
     assert rows[5]["vault_id10"] == 10
+
+
+def _decode(spark, decoder, values):
+    messages = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "msg_id long, value string")
+    return {r.msg_id: r for r in decoder(messages, keep=("msg_id",)).collect()}
+
+
+def test_raw_messages_are_one_array_and_keep_number_text(spark):
+    # Made-up messages: whole, with trailing text, and with bare numbers.
+    whole = '["d", "a\\"1", ' + ", ".join(["27.0", "1e2", "-0.50"] + ['"7"'] * 20) + ', "x 5", 9]'
+    values = [whole, whole + " junk", whole + "]", whole + whole, whole + "," + whole, whole.replace("27.0", "027"), None]
+    found = _decode(spark, codec.decode_raw_messages, values)
+    assert list(found) == [0]
+    assert (found[0].date, found[0].serial_number, found[0].model, found[0].failure, found[0].vault_id) == ("d", 'a"1', "27.0", "1e2", "-0.50")
+
+
+def test_clean_messages_are_one_object_in_range(spark):
+    event = '{"timestamp": %d, "serial_number": "s", "model": "m", "failure": true, "vault_id": 1, "s194_temperature_celsius": 2}'
+    values = [event % 0, event % 0 + " junk", event % (2**63 - 1), event % -(2**63)]
+    assert list(_decode(spark, codec.decode_clean_messages, values)) == [0]
+
+
+def test_temperature_results_have_the_right_kinds(spark):
+    good = ["[1,1000,3,22.0,2.5]", "[1,1000,1,22,NaN]", '[1,1000,1,22,"NaN"]']
+    bad = ['["1",1000,3,22.0,2.0]', '[1,1000,3,"22.0",2.0]', "[1,1000,3,22.0,2.0] x", "['1',1000,3,22.0,2.0]", "[1,1000,3.0,22.0,2.0]", "[1,2]"]
+    found = _decode(spark, codec.decode_temperature_results, good + bad)
+    assert sorted(found) == [0, 1, 2] and str(found[1].stddev_s194) == str(found[2].stddev_s194) == "nan"
+
+
+def test_ranking_results_have_the_right_kinds(spark):
+    good = ['[1,[[1000,2,[["m","s"],["m","t"]]]]]', "[1,[]]"]
+    bad = ['[1,[["1000",2,[["m","s"]]]]]', '[1,"[]"]', "[1,[]] x", '[1,[[1000,2,[["m"]]]]]', '[1,[[1000,2,"[]"]]]', "[1,[[1000,2,[[1,2]]]]]"]
+    found = _decode(spark, codec.decode_ranking_results, good + bad)
+    assert sorted(found) == [0, 1] and found[0].ranking[0].disks[1].serial_number == "t"
+
+
+def test_replay_follows_files_and_rows(spark, tmp_path):
+    from diskpulse.plans.replay import replay_folder
+    from diskpulse.schemas import READING_COLUMNS
+
+    # Three files of unequal size; the largest is neither first nor last by name.
+    days = {"a.csv": range(1, 3), "b.csv": range(3, 28), "c.csv": range(28, 31)}
+    for name, own in days.items():
+        rows = [",".join([f"2031-03-{day:02}T00:00:00.000000"] + ["x"] * (len(READING_COLUMNS) - 1)) for day in own]
+        (tmp_path / "in").mkdir(exist_ok=True)
+        (tmp_path / "in" / name).write_text("\n".join([",".join(READING_COLUMNS), *rows]) + "\n")
+    batch = plans.replay_file(spark, str(tmp_path / "in"), str(tmp_path / "topic")).collect()
+    stream = replay_folder(spark, str(tmp_path / "in"), str(tmp_path / "stream"), str(tmp_path / "checkpoint")).collect()
+    want = [f"2031-03-{day:02}" for day in range(1, 31)]
+    assert [json.loads(r.value)[0][:10] for r in batch] == want == [json.loads(r.value)[0][:10] for r in stream]

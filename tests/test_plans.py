@@ -58,4 +58,24 @@ def test_cleaning_parses_each_date_once(spark, sf01_dir):
 
 def test_messages_are_parsed_once(spark, sf01_dir):
     assert plan_text(messages.raw_message_decode(spark, sf01_dir)).count("parseJson") == 1
+
+
+@pytest.mark.parametrize("name", sorted(JOBS))
+def test_no_rows_are_dealt_out_anew(spark, sf01_dir, name):
+    assert "RoundRobin" not in plan_text(JOBS[name](spark, sf01_dir))
+
+
+def test_failures_are_picked_in_the_scan(spark, sf01_dir):
+    text = plan_text(ranking.failure_ranking_3d(spark, sf01_dir))
+    assert "Not(EqualTo(failure,0))" in text
+
+
+def test_readings_are_summed_in_a_plain_hash_aggregation(spark, sf01_dir):
+    clean = cleaning.clean_readings(spark, sf01_dir)
+    text = plan_text(reports.daily_vault_summary(clean, clean.where("false")))
+    sums = [line for line in text.split("\n") if "partial_sum" in line]
+    assert sums and all("HashAggregate" in line and "ObjectHash" not in line for line in sums)
+
+
+def test_clean_messages_are_parsed_once(spark, sf01_dir):
     assert plan_text(messages.decode_clean_messages(spark, sf01_dir)).count("parseJson") == 1
