@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import math
 
+from diskpulse.operators.cleaning import first_day
 from diskpulse.operators.temperature import (
     pooled_from_daily_statistics,
     vault_temperature,
@@ -65,7 +66,8 @@ def test_whole_period_starts_on_first_day_of_any_vault(spark):
         (APRIL_1 + dt.timedelta(days=2, hours=3), 1000, 20),
         (APRIL_1 + dt.timedelta(days=9), 1000, 24),
     ]
-    got = stats(vault_temperature_whole_period(events(spark, rows)))
+    clean = events(spark, rows)
+    got = stats(vault_temperature_whole_period(clean, first_day(clean)))
     assert list(got) == [(1680307200000, 1000)]
     assert got[(1680307200000, 1000)][:2] == (2, 22.0)
 
