@@ -7,8 +7,8 @@ hashes, and two documents meet in some table with the same probability as if eac
 table had hashes of its own for nearly square as many.
 
 The tables only say which documents to compare.  Equal sets are first folded into
-one.  In each table, a bucket's documents point at one of them, another in every
-table; pointers between documents whose hashes hardly agree are dropped, and what
+one.  In each table, a bucket's documents point at the first of them in one random
+order, so that most buckets of a group name the same few; pointers between documents whose hashes hardly agree are dropped, and what
 stays connected is a family.  Every two documents of a family are then compared
 on their full sets, large families in blocks over many tasks.
 """
@@ -138,7 +138,7 @@ def _families(sketches: DataFrame) -> DataFrame:
     first = sketches.select("doc_id", "second", F.posexplode("first").alias("i", "one"))
     keys = first.select("doc_id", "i", "one", F.posexplode("second").alias("j", "two"))
     keys = keys.select("doc_id", F.xxhash64("i", "j", "one", "two").alias("key"))
-    chosen = keys.groupBy("key").agg(F.min_by("doc_id", F.xxhash64("key", "doc_id")).alias("b"), F.count("*").alias("n"))
+    chosen = keys.groupBy("key").agg(F.min_by("doc_id", F.xxhash64("doc_id")).alias("b"), F.count("*").alias("n"))
     pointers = keys.join(chosen.where("n > 1"), "key").where("doc_id <> b").select(F.col("doc_id").alias("a"), "b").distinct()
     one = sketches.select(F.col("doc_id").alias("a"), F.col("agree").alias("agree_a"))
     two = sketches.select(F.col("doc_id").alias("b"), F.col("agree").alias("agree_b"))
