@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from diskpulse.session import scratch_dir
+from diskpulse.session import checkpoint_root, scratch_dir
 
 #: Share of a host's pages from which on a line is boilerplate.
 RATIO = 0.1
@@ -52,7 +52,9 @@ def drop_shared_lines(pages: DataFrame, ratio: float = RATIO, least_pages: int =
     sizes = hashed.groupBy("site").agg(F.count("*").alias("pages"))
     held = hashed.select("site", F.explode("own").alias("line")).groupBy("site", "line").agg(F.count("*").alias("held"))
     common = held.where(F.col("held") >= least_pages).join(sizes, "site").where(F.col("held") > F.col("pages") * ratio)
-    common = common.groupBy("site").agg(F.collect_list("line").alias("common"))
+    # Stored, so that the join below deals out its rows anew and can split a large site's pages.
+    checkpoint_root(pages.sparkSession)
+    common = common.groupBy("site").agg(F.collect_list("line").alias("common")).checkpoint()
     shared = F.coalesce("common", F.array().cast("array<bigint>"))
     kept = F.filter(lines, lambda x: ~F.array_contains(shared, F.xxhash64(x)))
     return (
