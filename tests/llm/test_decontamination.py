@@ -24,7 +24,7 @@ def test_planted_items_are_found(spark, monkeypatch, block):
     monkeypatch.setattr(decontamination, "BLOCK_ITEMS", block)
     rng = random.Random(1)
     weights = [1 / (k + 1) for k in range(5000)]
-    prose = lambda n: rng.choices([f"w{k}" for k in range(5000)], weights, k=n)
+    prose = lambda n: rng.choices([f"w{k}" for k in range(5000)], weights, k=n)
     items = [prose(rng.randrange(10, 60)) for _ in range(50)]
     docs, truth = [], []
     for i in range(900):
