@@ -8,9 +8,10 @@ table had hashes of its own for nearly square as many.
 
 The tables only say which documents to compare.  Equal sets are first folded into
 one.  In each table, a bucket's documents point at the first of them in one random
-order, so that most buckets of a group name the same few; pointers between documents whose hashes hardly agree are dropped, and what
-stays connected is a family.  Every two documents of a family are then compared
-on their full sets, large families in blocks over many tasks.
+order, so that most buckets of a group name the same few.  Pointers between
+documents whose hashes hardly agree are dropped, and what stays connected is a
+family.  Every two documents of a family are then compared on their full sets,
+large families in blocks over many tasks.
 """
 
 from __future__ import annotations
@@ -234,10 +235,12 @@ def near_duplicates(docs: DataFrame, similarity_percent: int = 80) -> DataFrame:
     members = members.repartition("family", "p", "q").sortWithinPartitions("family", "p", "q", "doc_id")
     roots = components(members.mapInArrow(_links(similarity_percent), "a long, b long"))
 
+    # Every row gets its component in one join by its set, and that side's size is known once stored.
+    named = distinct.withColumnRenamed("doc_id", "id").join(roots, "id", "left")
+    named.select(*same, F.coalesce("root", "id").alias("component")).write.parquet(f"{folder}/components")
+    own = F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "doc_id"))
     return (
         sketches.select("doc_id", *same)
-        .join(distinct.select(*same, F.col("doc_id").alias("least")), same, "left")
-        .select("doc_id", "n_shingles", F.expr("nvl2(doc_id, coalesce(least, doc_id), null)").alias("id"))
-        .join(roots, "id", "left")
-        .select("doc_id", "n_shingles", F.coalesce("root", "id").alias("component_id"))
+        .join(spark.read.parquet(f"{folder}/components"), same, "left")
+        .select("doc_id", "n_shingles", own.alias("component_id"))
     )
