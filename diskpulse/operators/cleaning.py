@@ -19,7 +19,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from diskpulse.functions import (
@@ -107,6 +107,20 @@ def clean_events(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     ).select(*keep, *CLEAN_EVENT_COLUMNS)
 
 
+def broken_fields() -> Column:
+    """Names of a raw reading's fields for which :func:`clean_events` drops it, in their order."""
+    sound = {
+        "date": parse_reading_time(F.col("date")).isNotNull(),
+        "serial_number": valid_serial_number(F.col("serial_number")),
+        "model": valid_model(F.col("model")),
+        "failure": failure_flag(F.col("failure")).isNotNull(),
+        "vault_id": vault_number(F.col("vault_id")).isNotNull(),
+        "s194_temperature_celsius": temperature_degrees(F.col("s194_temperature_celsius")).isNotNull(),
+    }
+    names = [F.when(~F.coalesce(rule, F.lit(False)), F.lit(name)) for name, rule in sound.items()]
+    return F.array_compact(F.array(*names))
+
+
 def first_day(clean: DataFrame) -> int | None:
     """The UTC midnight (epoch ms) before the earliest clean reading; None without any."""
     return clean.agg(F.min(day_start_ms(F.col("event_time"))).alias("day")).first().day

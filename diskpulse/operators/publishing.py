@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from diskpulse.functions.cells import wide_ranking_columns
-from diskpulse.operators.cleaning import clean_events, keep_valid_timestamps
+from diskpulse.operators.cleaning import broken_fields, clean_events, keep_valid_timestamps
 from diskpulse.schemas import READING_COLUMNS
 from diskpulse.sources import messages as codec
 
@@ -64,6 +64,19 @@ def cleaned_messages(raw_messages: DataFrame) -> DataFrame:
     return events.select(*MESSAGE_COLUMNS, codec.encode_clean_event().alias("value"))
 
 
+def rejected_messages(raw_messages: DataFrame) -> DataFrame:
+    """The raw messages that the cleaner drops, unchanged, with the fields at fault in ``reasons``.
+
+    A message that is no readable JSON array has the one reason ``value``.
+    """
+    keep = [*MESSAGE_COLUMNS, "value"]
+    fields = codec.raw_fields(raw_messages, keep=keep)
+    reasons = F.when(F.col("readable"), broken_fields()).otherwise(F.array(F.lit("value")))
+    # Out of a one-element ``inline``, so that the filter doesn't check all fields again.
+    judged = fields.select(F.inline(F.array(F.struct(*keep, reasons.alias("reasons")))))
+    return judged.where(F.size("reasons") > 0)
+
+
 def known_topics(messages: DataFrame) -> DataFrame:
     """Messages on result topics; others are rejected (left out)."""
     return messages.where(

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from diskpulse.operators import failures as failure_ops
+from diskpulse.operators import publishing
 from diskpulse.operators.cleaning import clean_events
 from diskpulse.operators.publishing import cleaned_messages, replay_in_order, replay_messages
 from diskpulse.operators.temperature import vault_temperature_outputs
@@ -57,6 +58,24 @@ SELECT msg_id, epoch_ms(event_time) AS timestamp, serial_number, model, failure,
 FROM ({clean_rules_sql(f"({RAW_MESSAGE_DECODE_SQL}) AS raw", keep="msg_id, ")}) AS clean
 """
 
+REJECTED_MESSAGES_SQL = rf"""
+SELECT m.msg_id, m.value,
+       CASE WHEN r.msg_id IS NULL THEN ['value'] ELSE list_filter([
+         CASE WHEN NOT coalesce(regexp_matches(r.date, '\A[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}T[0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}\.[0-9]{{1,6}}\z')
+                       AND try_strptime(r.date, '%Y-%m-%dT%H:%M:%S.%f') IS NOT NULL, false) THEN 'date' END,
+         CASE WHEN NOT coalesce(regexp_matches(r.serial_number, '\A[A-Z0-9_-]+\n?\z'), false) THEN 'serial_number' END,
+         CASE WHEN NOT coalesce(regexp_matches(r.model, '\A[A-Za-z0-9 _.-]+\n?\z'), false) THEN 'model' END,
+         CASE WHEN NOT coalesce(regexp_matches(r.failure, '\A[+-]?[0-9]+\z'), false) THEN 'failure' END,
+         CASE WHEN NOT coalesce(regexp_matches(r.vault_id, '\A[+-]?[0-9]+\z')
+                       AND TRY_CAST(r.vault_id AS INTEGER) IS NOT NULL, false) THEN 'vault_id' END,
+         CASE WHEN NOT coalesce(regexp_matches(r.s194_temperature_celsius, '\A[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z'), false)
+              THEN 's194_temperature_celsius' END], lambda x: x IS NOT NULL) END AS reasons
+FROM disk_messages m
+LEFT JOIN ({RAW_MESSAGE_DECODE_SQL}) AS r ON r.msg_id = m.msg_id
+WHERE m.msg_id NOT IN (SELECT msg_id FROM ({CLEAN_DISK_MESSAGES_SQL}) AS clean)
+"""
+
+
 def decode_clean_sql(keep: str = "msg_id") -> str:
     """Pre-cleaned events: every key present with the right JSON kind."""
     return f"""
@@ -138,6 +157,18 @@ def clean_disk_messages(spark: SparkSession, base_dir: str, clean_topic: str | N
     return as_clean_event_rows(codec.decode_clean_messages(published))
 
 
+def rejected_messages(spark: SparkSession, base_dir: str, topic: str | None = None) -> DataFrame:
+    """Publish the raw messages that the cleaner drops to a topic of their own, with the reasons.
+
+    The topic is a new folder below the checkpoint folder when not given.
+    """
+    use_utc(spark)
+    topic = topic or f"{scratch_dir(spark, 'rejected-topic')}/messages"
+    dropped = publishing.rejected_messages(read_disk_messages(spark, base_dir))
+    write_topic(dropped, topic)
+    return spark.read.schema(dropped.schema).parquet(topic).select("msg_id", "value", "reasons")
+
+
 def decode_clean_messages(spark: SparkSession, base_dir: str) -> DataFrame:
     """Typed events of the pre-cleaned topic, not validated again."""
     return codec.decode_clean_messages(read_clean_messages(spark, base_dir))

@@ -104,6 +104,11 @@ def decode_raw_messages(messages: DataFrame, keep: Sequence[str] = ("msg_id",))
     ``s194_temperature_celsius`` as unchanged text.  A bare number is read as it is
     written: such rare messages are read a second time with their numbers quoted.
     """
+    return raw_fields(messages, keep).where("readable").drop("readable")
+
+
+def raw_fields(messages: DataFrame, keep: Sequence[str] = ("msg_id",)) -> DataFrame:
+    """The fields of :func:`decode_raw_messages` for every message, and whether it is ``readable``."""
     both = F.struct(_elements(_document(F.col("value"))).alias("elements"), F.col("value").alias("text"))
     parsed = _parsed(messages, keep, both).select(*keep, "_doc.elements", "_doc.text")
 
@@ -112,8 +117,10 @@ def decode_raw_messages(messages: DataFrame, keep: Sequence[str] = ("msg_id",))
         quoted = F.from_json(F.regexp_replace("text", _BARE_NUMBER, '$1"$2"'), "array<string>")
         return F.when(_kind(own) == "STRING", own.cast("string")).otherwise(F.get(quoted, position))
 
-    return parsed.where(valid_raw_elements(F.col("elements"))).select(
-        *keep, *[field(position).alias(name) for name, position in RAW_FIELD_POSITIONS.items()]
+    return parsed.select(
+        *keep,
+        F.coalesce(valid_raw_elements(F.col("elements")), F.lit(False)).alias("readable"),
+        *[field(position).alias(name) for name, position in RAW_FIELD_POSITIONS.items()],
     )
 
 
