@@ -9,9 +9,11 @@ table had hashes of its own for nearly square as many.
 The tables only say which documents to compare.  Equal sets are first folded into
 one.  In each table, a bucket's documents point at the first of them in one random
 order, so that most buckets of a group name the same few.  Pointers between
-documents whose hashes hardly agree are dropped, and what stays connected is a
-family.  Every two documents of a family are then compared on their full sets,
-large families in blocks over many tasks.
+documents whose hashes hardly agree are dropped.  A document leaves its bucket only
+if it agrees with the first so well that its own near copies point there too; the
+hashes of all that remain in a bucket are compared pair by pair.  What is then
+connected is a family.  Every two documents of a family are compared on their full
+sets, large families in blocks over many tasks.
 """
 
 from __future__ import annotations
@@ -35,6 +37,8 @@ VALUES = 2
 MISSED = 1e-4
 #: Agreement of MinHash values below which two documents make no family.
 FAMILY = 0.5
+#: How far the agreement of few values may stray from the similarity of the sets.
+STRAY = 0.1
 #: Documents and shingles that one task compares with each other at once.
 BLOCK_DOCUMENTS = 1000
 BLOCK_SHINGLES = 4_000_000
@@ -118,33 +122,97 @@ def _sketches(size: int):
     return sketch
 
 
-def _similar(least: float):
-    """Keeps the pairs of a batch whose MinHash values agree in a share of at least ``least``."""
+def _agreement(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The share of MinHash values in which the two documents of each row agree."""
+    for batch in batches:
+        if batch.num_rows:
+            a, b = (_values(batch.column(k)) for k in (2, 3))
+            yield pa.record_batch([batch.column(0), batch.column(1), pa.array((a == b).mean(axis=1))], names=["a", "b", "share"])
 
-    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+
+def _values(column: pa.Array) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), dtype="<u2").reshape(len(column), -1)
+
+
+def _bucket_links(similarity_percent: int):
+    """Links the documents of each bucket whose MinHash values agree, from rows sorted by bucket and set size."""
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[pa.RecordBatch] = []
         for batch in batches:
-            if batch.num_rows:
-                a, b = (
-                    np.frombuffer(b"".join(batch.column(k).to_pylist()), dtype="<u2").reshape(batch.num_rows, -1)
-                    for k in (2, 3)
-                )
-                chosen = pa.array((a == b).mean(axis=1) >= least)
-                yield pa.record_batch([batch.column(k).filter(chosen) for k in (0, 1)], names=["a", "b"])
+            if not batch.num_rows:
+                continue
+            rows = pa.concat_batches([*held, batch])
+            bucket = np.stack([rows.column(k).to_numpy() for k in range(3)])
+            # The last bucket may go on in the next batch.
+            last = int(np.flatnonzero((bucket != bucket[:, -1:]).any(axis=0)).max(initial=-1)) + 1
+            if last:
+                yield linked(rows.slice(0, last), bucket[:, :last])
+            held = [rows.slice(last)]
+        for rows in held:
+            yield linked(rows, np.stack([rows.column(k).to_numpy() for k in range(3)]))
+
+    def linked(rows: pa.RecordBatch, bucket: np.ndarray) -> pa.RecordBatch:
+        number = np.cumsum(np.append(True, (bucket[:, 1:] != bucket[:, :-1]).any(axis=0)))
+        sizes, ids, values = rows.column(3).to_numpy(), rows.column(4).to_numpy(), _values(rows.column(5))
+        one, found, step = np.arange(len(ids)), [], 0
+        while len(one):
+            step += 1
+            one = one[one + step < len(ids)]
+            # Sets that differ more in size can't be similar enough, nor can any larger one.
+            one = one[(number[one] == number[one + step]) & (100 * sizes[one] >= similarity_percent * sizes[one + step])]
+            same = one[(values[one] == values[one + step]).mean(axis=1) >= FAMILY]
+            found.append(np.stack([same, same + step]))
+        a, b = np.concatenate(found, axis=1)
+        label, before = np.arange(len(ids)), None
+        while before is None or (label != before).any():
+            before, least = label.copy(), np.minimum(label[a], label[b])
+            np.minimum.at(label, a, least)
+            np.minimum.at(label, b, least)
+            label = label[label]
+        moved = np.flatnonzero(label != np.arange(len(ids)))
+        return pa.record_batch([pa.array(ids[moved]), pa.array(ids[label[moved]])], names=["a", "b"])
+
+    return compare
 
-    return keep
 
+def _in_blocks(rows: DataFrame) -> DataFrame:
+    """``rows`` once for each pair (p, q) of their group's blocks that holds them, so that every two rows meet."""
+    own = rows.withColumn("own", F.expr("pmod(xxhash64(doc_id), blocks)"))
+    own = own.withColumn("other", F.explode(F.expr("sequence(0L, blocks - 1)")))
+    own = own.withColumn("p", F.least("own", "other")).withColumn("q", F.greatest("own", "other"))
+    return own.drop("own", "other", "blocks")
 
-def _families(sketches: DataFrame) -> DataFrame:
+
+def _families(sketches: DataFrame, similarity_percent: int, folder: str) -> DataFrame:
     """Columns id and root of documents that may be similar, from one row for each distinct set."""
+    spark = sketches.sparkSession
     first = sketches.select("doc_id", "second", F.posexplode("first").alias("i", "one"))
     keys = first.select("doc_id", "i", "one", F.posexplode("second").alias("j", "two"))
     keys = keys.select("doc_id", F.xxhash64("i", "j", "one", "two").alias("key"))
     chosen = keys.groupBy("key").agg(F.min_by("doc_id", F.xxhash64("doc_id")).alias("b"), F.count("*").alias("n"))
-    pointers = keys.join(chosen.where("n > 1"), "key").where("doc_id <> b").select(F.col("doc_id").alias("a"), "b").distinct()
+    pointers = keys.join(chosen.where("n > 1"), "key").where("doc_id <> b")
+    # The only other document of a bucket of two is its first, so nothing remains there.
+    pointers.select("key", F.col("doc_id").alias("a"), "b", (F.col("n") > 2).alias("more")).write.parquet(f"{folder}/pointers")
+    pointers = spark.read.parquet(f"{folder}/pointers")
+
     one = sketches.select(F.col("doc_id").alias("a"), F.col("agree").alias("agree_a"))
     two = sketches.select(F.col("doc_id").alias("b"), F.col("agree").alias("agree_b"))
-    pairs = pointers.join(one, "a").join(two, "b").select("a", "b", "agree_a", "agree_b")
-    return components(pairs.mapInArrow(_similar(FAMILY), "a long, b long"))
+    pairs = pointers.select("a", "b").distinct().join(one, "a").join(two, "b").select("a", "b", "agree_a", "agree_b")
+    pairs.mapInArrow(_agreement, "a long, b long, share double").write.parquet(f"{folder}/agreement")
+    pairs = spark.read.parquet(f"{folder}/agreement")
+
+    settled = pairs.where(F.col("share") >= FAMILY + 1 - similarity_percent / 100 + STRAY)
+    left = pointers.where("more").join(settled, ["a", "b"], "left_anti").select("key", F.col("a").alias("doc_id"))
+    left.write.parquet(f"{folder}/remaining")
+    left = spark.read.parquet(f"{folder}/remaining")
+    blocks = left.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
+    blocks = blocks.select("key", F.ceil(F.col("n") / BLOCK_DOCUMENTS).cast("long").alias("blocks"))
+    left = _in_blocks(left.join(blocks, "key")).join(sketches.select("doc_id", "n_shingles", "agree"), "doc_id")
+    left = left.select("key", "p", "q", "n_shingles", "doc_id", "agree").repartition("key", "p", "q")
+    left = left.sortWithinPartitions("key", "p", "q", "n_shingles")
+    links = left.mapInArrow(_bucket_links(similarity_percent), "a long, b long")
+    return components(pairs.where(F.col("share") >= FAMILY).select("a", "b").union(links))
 
 
 def _links(similarity_percent: int):
@@ -220,17 +288,13 @@ def near_duplicates(docs: DataFrame, similarity_percent: int = 80) -> DataFrame:
     one.select(*same, F.col("least").alias("doc_id"), "tables.*").write.parquet(f"{folder}/distinct")
     distinct = spark.read.parquet(f"{folder}/distinct")
 
-    hung = _families(distinct)
+    hung = _families(distinct, similarity_percent, folder)
     family = hung.union(hung.select(F.col("root").alias("id"), "root").distinct()).withColumnRenamed("id", "doc_id")
     family = family.join(distinct.select("doc_id", "n_shingles"), "doc_id")
     blocks = family.groupBy("root").agg(
         F.ceil(F.greatest(F.count("*") / BLOCK_DOCUMENTS, F.sum("n_shingles") / BLOCK_SHINGLES)).cast("long").alias("blocks")
     )
-    placed = family.join(blocks, "root").select(
-        "doc_id", F.col("root").alias("family"), "blocks", F.expr("pmod(xxhash64(doc_id), blocks)").alias("own")
-    )
-    placed = placed.select("doc_id", "family", "own", F.explode(F.expr("sequence(0L, blocks - 1)")).alias("other"))
-    placed = placed.select("doc_id", "family", F.least("own", "other").alias("p"), F.greatest("own", "other").alias("q"))
+    placed = _in_blocks(family.join(blocks, "root").select("doc_id", F.col("root").alias("family"), "blocks"))
     members = texts.join(placed, "doc_id").select("family", "p", "q", "doc_id", "text")
     members = members.repartition("family", "p", "q").sortWithinPartitions("family", "p", "q", "doc_id")
     roots = components(members.mapInArrow(_links(similarity_percent), "a long, b long"))

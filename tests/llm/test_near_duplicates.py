@@ -6,9 +6,10 @@ import random
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from diskpulse.llm.groups import components
-from diskpulse.llm.near_duplicates import near_duplicates
+from diskpulse.llm.near_duplicates import _families, near_duplicates
 
 
 def shingles(text):
@@ -71,6 +72,15 @@ def test_large_families_are_compared_in_blocks(spark, monkeypatch):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == brute_force(rows, 85)
 
 
+def test_copies_stay_together_in_a_bucket_led_by_another_text(spark, scratch):
+    # The two copies come last in the order that picks the first of a bucket.
+    one, two, *others = [r.id for r in spark.range(20).orderBy(F.xxhash64("id").desc()).collect()]
+    values = {i: bytes([i + 1]) * 64 for i in others} | dict.fromkeys((one, two), bytes(64))
+    rows = [(i, 100, [7], [7], agree) for i, agree in values.items()]
+    sketches = spark.createDataFrame(rows, "doc_id long, n_shingles long, first array<long>, second array<long>, agree binary")
+    assert [tuple(r) for r in _families(sketches, 85, scratch).collect()] == [(max(one, two), min(one, two))]
+
+
 def test_rows_without_id_repeated_rows_and_empty_tables(spark):
     text = "one two three four five six"
     docs = spark.createDataFrame([(None, text), (4, text), (4, text), (9, text)], "doc_id long, text string")
