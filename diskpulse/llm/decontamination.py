@@ -7,8 +7,8 @@ differ by few edits soon walk in step again, so most of what they write agrees.
 Tables keyed by a few sampled steps then bring likely places together, and the
 edit distance of item and place decides.
 
-Every place of a document is looked up.  Items are entered at every few words, so
-that an edit spoils only the entries around it.
+Every place of a document is looked up.  Items are entered at every word, so that
+an edit spoils only the entries around it.
 """
 
 from __future__ import annotations
@@ -32,9 +32,9 @@ EDITS = 0.15
 STEPS = LEAST_WORDS
 #: Steps sampled for a key, and embeddings with a table each.
 SAMPLED = 7
-TABLES = 3
-#: Words between two entries of an item; its last words have one too.
-STRIDE = 4
+TABLES = 6
+#: Words that a walk must have moved on; the others stand for one or two common words.
+LEAST_MOVES = 2
 #: Distinct items that are sent to every task at once; more take more passes.
 BLOCK_ITEMS = 50_000
 
@@ -59,36 +59,40 @@ class ItemTables:
         self.bag = np.zeros((len(items), 1 << 12), dtype=bool)
         for k, words in enumerate(self.words):
             self.bag[k, words & np.uint64(0xFFF)] = True
-        last = [len(words) - STEPS for words in self.words]
-        entries = [(k, at) for k, end in enumerate(last) for at in sorted({*range(0, end, STRIDE), end})]
-        self.item, self.offset = np.array(entries, dtype=np.int64).reshape(-1, 2).T
         length = np.array([len(words) for words in self.words], dtype=np.int64)
         first = np.cumsum(length) - length
+        self.item = np.repeat(np.arange(len(items)), length)
+        self.offset = np.arange(len(self.item)) - first[self.item]
+        start = np.arange(len(self.item))
         every = np.concatenate([*self.words, np.zeros(STEPS, np.uint64)]).astype(np.uint64)
         rng = np.random.default_rng(9)
         self.tables = []
         for _ in range(TABLES):
             steps = np.sort(rng.choice(STEPS, SAMPLED, replace=False)).tolist()
             factor = rng.integers(1, 2**63, dtype=np.uint64) | np.uint64(1)
-            keys, filters = [np.zeros(len(entries), np.uint64)], []
-            for values in self._walk(every, first[self.item] + self.offset, steps, factor):
-                keys.append(mix(keys[-1] + values))
+            keys, filters = [np.zeros(len(start), np.uint64)], []
+            for at in self._walk(every, start, steps, factor):
+                keys.append(mix(keys[-1] + every[at]))
+            # Walks that leave their item say nothing about it.
+            inside = (at < (first + length)[self.item]) & (length >= LEAST_WORDS)[self.item]
+            entries = np.flatnonzero(inside & (at - start >= LEAST_MOVES))
+            for key in keys[1:]:
                 seen = np.zeros(1 << _FILTER_BITS, dtype=bool)
-                seen[keys[-1] >> np.uint64(64 - _FILTER_BITS)] = True
+                seen[key[entries] >> np.uint64(64 - _FILTER_BITS)] = True
                 filters.append(seen)
-            order = np.argsort(keys[-1], kind="stable")
+            order = entries[np.argsort(keys[-1][entries], kind="stable")]
             self.tables.append((steps, factor, filters, keys[-1][order], order))
 
     @staticmethod
     def _walk(words: np.ndarray, at: np.ndarray, steps: list[int], factor: np.uint64) -> Iterator[np.ndarray]:
-        """The words written at the sampled steps; a sent array tells which walks go on."""
+        """Where the walks are at the sampled steps; a sent array tells which of them go on."""
         bits = (mix(words * factor) & np.uint64(0xFFFF)).astype(np.uint16)
         step = 0
         for sampled in steps:
             while step < sampled:
                 at = at + ((bits[at] >> np.uint16(step)) & np.uint16(1))
                 step += 1
-            alive = yield words[at]
+            alive = yield at
             if alive is not None:
                 at = at[alive]
                 yield at
@@ -110,7 +114,7 @@ class ItemTables:
         alive, key = np.arange(n), np.zeros(n, np.uint64)
         walk = self._walk(words, alive, steps, factor)
         for seen in filters:
-            key = mix(key + next(walk))
+            key = mix(key + words[next(walk)])
             good = np.flatnonzero(seen[key >> np.uint64(64 - _FILTER_BITS)])
             alive, key = alive[good], key[good]
             walk.send(good)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
 import pytest
 
 from diskpulse.llm import decontamination
@@ -43,6 +44,21 @@ def test_planted_items_are_found(spark, monkeypatch, block):
     assert sum(edited) >= 0.97 * len(edited)
 
 
+@pytest.mark.parametrize("length", [8, 9, 11, 13, 14, 15, 20, 27])
+def test_recall_at_every_length(length):
+    rng = np.random.default_rng(length)
+    draw = lambda n: rng.integers(1, 2**63, n, dtype=np.uint64)
+    items, texts = [draw(length) for _ in range(500)], []
+    for item in items:
+        words = item.copy()
+        at = rng.choice(length, int(0.15 * length), replace=False)
+        words[at] = draw(len(at))
+        texts.append(np.concatenate([draw(20), words, draw(20)]))
+    tables = decontamination.ItemTables({item.tobytes(): [str(k)] for k, item in enumerate(items)})
+    found = tables.find(np.concatenate(texts), np.repeat(np.arange(500), length + 40), 500)
+    assert sum(own == [str(k)] for k, own in enumerate(found)) >= 0.99 * 500
+
+
 def test_odd_items_and_texts(spark):
     text = "one two three four five six seven eight nine"
     items = [(1, text), (2, text), (None, text + " ten"), (3, None), (4, ""), (5, "one two"), (6, "é" * 9)]
