@@ -8,7 +8,8 @@ Tables keyed by a few sampled steps then bring likely places together, and the
 edit distance of item and place decides.
 
 Every place of a document is looked up.  Items are entered at every word, so that
-an edit spoils only the entries around it.
+an edit spoils only the entries around it.  Very short items leave no room for edits
+and are looked up as they are.
 """
 
 from __future__ import annotations
@@ -22,9 +23,9 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from diskpulse.llm.text import LOWER, Texts, mix, pieces, runs, span_hashes
+from diskpulse.llm.text import LOWER, Texts, mix, pieces, runs, span_hashes, windows
 
-#: Shorter items are too common as plain phrases to prove anything and are left out.
+#: Shorter items must stand in a text word for word.
 LEAST_WORDS = 8
 #: Share of an item's words that may be inserted, dropped or replaced.
 EDITS = 0.15
@@ -41,12 +42,39 @@ BLOCK_ITEMS = 50_000
 _FILTER_BITS = 20
 #: Letters and digits; bytes beyond ASCII count as letters.
 _WORD = np.isin(np.arange(256), [*range(48, 58), *range(65, 91), *range(97, 123), *range(128, 256)])
+#: Characters of three bytes, by code point: 1 for those of scripts without spaces (Thai, Lao,
+#: Burmese, Khmer, kana, Chinese), 2 for East Asian punctuation.
+_KINDS = np.zeros(1 << 16, dtype=np.uint8)
+for _first, _last in ((0xE00, 0xEFF), (0x1000, 0x109F), (0x1780, 0x17FF), (0x3005, 0x3007), (0x3040, 0x30FF), (0x3400, 0x9FFF), (0xF900, 0xFAFF)):
+    _KINDS[_first : _last + 1] = 1
+for _first, _last in ((0x3000, 0x3004), (0x3008, 0x303F), (0x30FB, 0x30FB), (0xFF01, 0xFF0F), (0xFF1A, 0xFF20), (0xFF3B, 0xFF40), (0xFF5B, 0xFF65)):
+    _KINDS[_first : _last + 1] = 2
 
 
 def word_hashes(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
-    """Hash and text number of each word, without case and punctuation."""
-    starts, ends, owners = runs(_WORD[texts.data], texts.bounds)
-    return span_hashes(LOWER[texts.data], starts, ends), owners
+    """Hash and text number of each word, without case and punctuation.
+
+    In scripts without spaces, every character is a word.
+    """
+    data, inside = texts.data, _WORD[texts.data]
+    lead = np.flatnonzero(data >= 0xE0)
+    lead = lead[lead < len(data) - 2]
+    one, two, three = (data[lead + k].astype(np.int64) & 63 for k in range(3))
+    kinds = _KINDS[((one & 15) << 12) | (two << 6) | three]
+    # Of the characters of four bytes, those from U+20000 on are Chinese.
+    long = data[lead] >= 0xF0
+    kinds[long] = (data[lead[long]] == 0xF0) & (two[long] >= 32)
+    size = 3 + long
+    for k in range(4):
+        inside[lead[(kinds > 0) & (size > k)] + k] = False
+    starts, ends, owners = runs(inside, texts.bounds)
+    alone = kinds == 1
+    if alone.any():
+        starts, ends = np.append(starts, lead[alone]), np.append(ends, (lead + size)[alone])
+        order = np.argsort(starts, kind="stable")
+        starts, ends = starts[order], ends[order]
+        owners = np.searchsorted(texts.bounds, starts, side="right") - 1
+    return span_hashes(LOWER[data], starts, ends), owners
 
 
 class ItemTables:
@@ -65,6 +93,14 @@ class ItemTables:
         self.offset = np.arange(len(self.item)) - first[self.item]
         start = np.arange(len(self.item))
         every = np.concatenate([*self.words, np.zeros(STEPS, np.uint64)]).astype(np.uint64)
+        #: For each length of short items, the hashes of their word sequences and the items.
+        self.phrases = []
+        for width in range(1, LEAST_WORDS):
+            own = np.flatnonzero(length == width)
+            if len(own):
+                hashes = windows(np.concatenate([self.words[k] for k in own]), np.repeat(own, width), width)[0]
+                order = np.argsort(hashes)
+                self.phrases.append((width, hashes[order], own[order]))
         rng = np.random.default_rng(9)
         self.tables = []
         for _ in range(TABLES):
@@ -107,6 +143,12 @@ class ItemTables:
             for k in np.unique(item).tolist():
                 for text in self._confirm(k, start[item == k], words, owners):
                     found[text].add(k)
+        for width, known, own in self.phrases:
+            hashes, first = windows(words, owners, width)
+            near = np.minimum(np.searchsorted(known, hashes), len(known) - 1)
+            hit = np.flatnonzero(known[near] == hashes)
+            for text, k in np.unique(np.stack([owners[first[hit]], own[near[hit]]]), axis=1).T.tolist():
+                found[text].add(k)
         return [sorted({name for k in own for name in self.names[k]}) for own in found]
 
     def _candidates(self, words, n, steps, factor, filters, keys, order) -> np.ndarray:
@@ -156,7 +198,7 @@ def _blocks(benchmark: DataFrame) -> Iterator[dict[bytes, list[str]]]:
     rows = benchmark.select(F.col("item_id").cast("string"), F.col("text").cast("string")).where("text is not null")
     for name, text in rows.toLocalIterator():
         words = word_hashes(next(pieces(pa.array([text]))))[0]
-        if len(words) >= LEAST_WORDS:
+        if len(words):
             items[words.astype("<u8").tobytes()].append(name or "")
         if len(items) >= BLOCK_ITEMS:
             yield dict(items)
@@ -182,9 +224,10 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``docs`` with the column ``benchmark_items``: ids, as text, of the items each text holds.
 
     ``docs`` needs a ``text`` column, ``benchmark`` item_id and text.  An item counts
-    as held if at most 15 % of its words differ, case and punctuation aside.  Null
-    texts hold nothing; null items and items under eight words are never held; an
-    item without id has the empty name.
+    as held if at most 15 % of its words differ, case and punctuation aside; one under
+    eight words if these stand in the text as they are.  Each character of a script
+    without spaces is a word.  Null texts hold nothing; null items and items without
+    words are never held; an item without id has the empty name.
     """
     found = [F.array().cast("array<string>")]
     for items in _blocks(benchmark):

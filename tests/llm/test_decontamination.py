@@ -59,13 +59,29 @@ def test_recall_at_every_length(length):
     assert sum(own == [str(k)] for k, own in enumerate(found)) >= 0.99 * 500
 
 
+def test_short_items_and_texts_without_spaces(spark):
+    items = [(1, "What is the capital of Peru?"), (2, "水的化学式是什么？"), (3, "日本で一番高い山は何ですか"), (4, "𠀀𠀁"), (5, "?!")]
+    texts = [
+        "He asked: what is the capital of Peru",
+        "what is the old capital of Peru",
+        "问题：水的化学式是什么？答案是水。",
+        "はい、日本で一番高い山はどこですか。日本で一番高い山は何かですか",
+        "a𠀀𠀁b",
+        "𠀀 𠀂𠀁 水的 ?!",
+    ]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    bench = spark.createDataFrame(items, "item_id long, text string")
+    found = {r.doc_id: r.benchmark_items for r in find_benchmark_items(docs, bench).collect()}
+    assert found == {0: ["1"], 1: [], 2: ["2"], 3: ["3"], 4: ["4"], 5: []}
+
+
 def test_odd_items_and_texts(spark):
     text = "one two three four five six seven eight nine"
     items = [(1, text), (2, text), (None, text + " ten"), (3, None), (4, ""), (5, "one two"), (6, "é" * 9)]
     bench = spark.createDataFrame(items, "item_id long, text string")
     docs = spark.createDataFrame([(1, None), (2, ""), (3, text), (3, text), (4, "a " * 99_999 + text)], "doc_id long, text string")
     found = sorted((r.doc_id, r.benchmark_items) for r in find_benchmark_items(docs, bench).collect())
-    held = ["", "1", "2"]
+    held = ["", "1", "2", "5"]
     assert found == [(1, []), (2, []), (3, held), (3, held), (4, held)]
     assert find_benchmark_items(docs.limit(0), bench).count() == 0
     assert find_benchmark_items(docs, bench.limit(0)).where("size(benchmark_items) > 0").count() == 0
