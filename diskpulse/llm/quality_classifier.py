@@ -18,9 +18,9 @@ from diskpulse.llm.text import LOWER, Texts, pieces, span_hashes, words
 
 #: Labelled documents to learn from at most.
 SAMPLE_DOCUMENTS = 6000
+#: Passages to learn from in each of them at most; scores always count all.
+SAMPLE_PASSAGES = 64
 PASSAGE_WORDS = 100
-#: A longer document has longer passages, which still cover all of it.
-MOST_PASSAGES = 64
 
 #: Byte classes: each ASCII mark for itself, letters by case, digits, white space, other bytes.
 _CLASSES = np.full(256, 0, dtype=np.int64)
@@ -41,14 +41,13 @@ def passages(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
     """
     starts, ends, owners = words(texts)
     n_words = np.bincount(owners, minlength=len(texts))
-    length = np.maximum(PASSAGE_WORDS, -(-n_words // MOST_PASSAGES))
-    n_passages = np.maximum(1, -(-n_words // length))
+    n_passages = np.maximum(1, -(-n_words // PASSAGE_WORDS))
     first = np.concatenate([[0], np.cumsum(n_passages)])
     total = first[-1]
     table = np.zeros((total, FEATURES), dtype=np.float32)
     if len(starts):
         nth = np.arange(len(starts)) - (np.cumsum(n_words) - n_words)[owners]
-        passage = first[owners] + nth // length[owners]
+        passage = first[owners] + nth // PASSAGE_WORDS
         begins = np.flatnonzero(np.diff(passage, prepend=-1))
         upto = np.append(starts[begins], len(texts.data))
         own = np.repeat(np.append(-1, passage[begins]), np.diff(np.append(0, upto)))
@@ -68,6 +67,13 @@ def passages(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
     return table, first
 
 
+def _drawn(table: np.ndarray) -> np.ndarray:
+    """The passages of one document to learn from, in their order."""
+    if len(table) <= SAMPLE_PASSAGES:
+        return table
+    return table[np.sort(np.random.default_rng(len(table)).choice(len(table), SAMPLE_PASSAGES, replace=False))]
+
+
 class AttentionModel:
     """Encoder, gated attention and scorer, trained by gradient descent on documents' labels."""
 
@@ -145,7 +151,8 @@ def train(docs: DataFrame, labels: DataFrame, most: int = SAMPLE_DOCUMENTS) -> A
     """Fit on ``labels`` (doc_id, label 0 or 1) of at most ``most`` documents, chosen by a hash of the id.
 
     Only the sample's passage features reach the driver: ``most`` documents of at
-    most 64 passages each.  Rows without id or label are left out.
+    most 64 passages each, drawn at random from longer ones.  Rows without id or
+    label are left out.
     """
     chosen = labels.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("label").cast("double").alias("label"))
     chosen = chosen.where("doc_id is not null and label is not null").orderBy(F.xxhash64("doc_id"), "doc_id", "label").limit(most)
@@ -155,7 +162,7 @@ def train(docs: DataFrame, labels: DataFrame, most: int = SAMPLE_DOCUMENTS) -> A
         for batch in batches:
             for texts in pieces(batch.column(1)):
                 table, first = passages(texts)
-                rows = [table[a:b].tobytes() for a, b in zip(first[:-1], first[1:], strict=True)]
+                rows = [_drawn(table[a:b]).tobytes() for a, b in zip(first[:-1], first[1:], strict=True)]
                 own = [batch.column(k).slice(texts.first, len(texts)) for k in (0, 2)]
                 yield pa.record_batch([own[0], pa.array(rows, pa.binary()), own[1]], names=["doc_id", "passages", "label"])
 

@@ -6,8 +6,11 @@ import random
 import re
 from collections import Counter
 
+import pyarrow as pa
+
 from diskpulse.llm import quality_classifier, url_filter
 from diskpulse.llm.compression_bands import compression_bands
+from diskpulse.llm.text import pieces
 from diskpulse.llm.url_filter import Rule
 
 
@@ -27,6 +30,15 @@ def test_attention_finds_the_bad_passage(spark):
     assert len(found) == 402 and all(0 <= s <= 1 for s in found.values())
 
 
+def test_passages_of_long_texts_are_no_longer():
+    rng = random.Random(4)
+    bad = "BUY!!! " * 100
+    text = " ".join(rng.choices(["river", "stone", "light"], k=20_000)) + " " + bad
+    table, first = quality_classifier.passages(next(pieces(pa.array([text, bad]))))
+    assert first.tolist() == [0, 201, 202]
+    assert (table[200] == table[201]).all()
+
+
 def test_counts_and_verdicts(spark):
     rng = random.Random(2)
     prose = " ".join("".join(rng.choices("etaoinshrdlu", k=rng.randrange(2, 9))) for _ in range(600))
