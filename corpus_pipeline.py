@@ -28,12 +28,23 @@ def drop_poor_quality(spark: SparkSession, docs: DataFrame, base_dir: str) -> Da
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies.
+    """Keep one row of each group of near copies, the one with the smallest id.
 
-    Documents without an id can't be told from each other and stay.
+    Rows count one by one, also where ids repeat or are missing.  Of texts without
+    words, only those with the same id are copies.
     """
-    copies = near_duplicates(docs).where("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    path = scratch_dir(spark, "numbered") + "/rows"
+    numbered = docs.withColumn("row_number", F.monotonically_increasing_id())
+    # Written once, so that every later read finds the same numbers.
+    numbered.write.parquet(path)
+    numbered = spark.read.schema(numbered.schema).parquet(path)
+
+    found = near_duplicates(numbered.select(F.col("row_number").alias("doc_id"), "text"))
+    found = found.withColumnRenamed("doc_id", "row_number").join(numbered.select("row_number", "doc_id"), "row_number")
+    by_id = F.expr("n_shingles = 0 and doc_id is not null")
+    groups = found.groupBy(by_id.alias("by_id"), F.when(by_id, F.col("doc_id")).otherwise(F.col("component_id")).alias("copies"))
+    first = F.min_by("row_number", F.struct(F.col("doc_id").isNull(), "doc_id", "row_number"))
+    return numbered.join(groups.agg(first.alias("row_number")), "row_number", "left_semi").select(*docs.columns)
 
 
 def drop_benchmark_texts(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
