@@ -155,13 +155,15 @@ def _bucket_links(similarity_percent: int):
     def linked(rows: pa.RecordBatch, bucket: np.ndarray) -> pa.RecordBatch:
         number = np.cumsum(np.append(True, (bucket[:, 1:] != bucket[:, :-1]).any(axis=0)))
         sizes, ids, values = rows.column(3).to_numpy(), rows.column(4).to_numpy(), _values(rows.column(5))
+        hung = rows.column(6).to_numpy(zero_copy_only=False)
         one, found, step = np.arange(len(ids)), [], 0
         while len(one):
             step += 1
             one = one[one + step < len(ids)]
             # Sets that differ more in size can't be similar enough, nor can any larger one.
             one = one[(number[one] == number[one + step]) & (100 * sizes[one] >= similarity_percent * sizes[one + step])]
-            same = one[(values[one] == values[one + step]).mean(axis=1) >= FAMILY]
+            new = one[~(hung[one] & hung[one + step])]
+            same = new[(values[new] == values[new + step]).mean(axis=1) >= FAMILY]
             found.append(np.stack([same, same + step]))
         a, b = np.concatenate(found, axis=1)
         label, before = np.arange(len(ids)), None
@@ -202,14 +204,15 @@ def _families(sketches: DataFrame, similarity_percent: int, folder: str) -> Data
     pairs.mapInArrow(_agreement, "a long, b long, share double").write.parquet(f"{folder}/agreement")
     pairs = spark.read.parquet(f"{folder}/agreement")
 
-    settled = pairs.where(F.col("share") >= FAMILY + 1 - similarity_percent / 100 + STRAY)
-    left = pointers.where("more").join(settled, ["a", "b"], "left_anti").select("key", F.col("a").alias("doc_id"))
+    left = pointers.where("more").join(pairs, ["a", "b"]).where(F.col("share") < FAMILY + 1 - similarity_percent / 100 + STRAY)
+    left = left.select("key", F.col("a").alias("doc_id"), (F.col("share") >= FAMILY).alias("hung"))
     left.write.parquet(f"{folder}/remaining")
     left = spark.read.parquet(f"{folder}/remaining")
-    blocks = left.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
+    # Documents that hang on the first are connected already; only the others need comparing.
+    blocks = left.groupBy("key").agg(F.count("*").alias("n"), F.count_if(~F.col("hung")).alias("loose")).where("n > 1 and loose > 0")
     blocks = blocks.select("key", F.ceil(F.col("n") / BLOCK_DOCUMENTS).cast("long").alias("blocks"))
     left = _in_blocks(left.join(blocks, "key")).join(sketches.select("doc_id", "n_shingles", "agree"), "doc_id")
-    left = left.select("key", "p", "q", "n_shingles", "doc_id", "agree").repartition("key", "p", "q")
+    left = left.select("key", "p", "q", "n_shingles", "doc_id", "agree", "hung").repartition("key", "p", "q")
     left = left.sortWithinPartitions("key", "p", "q", "n_shingles")
     links = left.mapInArrow(_bucket_links(similarity_percent), "a long, b long")
     return components(pairs.where(F.col("share") >= FAMILY).select("a", "b").union(links))
