@@ -17,6 +17,7 @@ from diskpulse.llm.decontamination import find_benchmark_items
 from diskpulse.llm.near_duplicates import near_duplicates
 from diskpulse.llm.site_lines import clean_pages
 from diskpulse.llm.source_mix import cyclic_weights, repeats, word_count
+from diskpulse.llm.token_counts import prefix_tokens, tokens_upto
 from diskpulse.llm.token_files import read_token_files, write_token_files
 from diskpulse.llm.url_filter import Rule
 from diskpulse.session import scratch_dir
@@ -24,6 +25,8 @@ from diskpulse.sources.tables import read_table
 
 TOKENIZER = "byte_bpe_50k.json"
 END_ID = 2
+#: Tokens that fit the context of a small model.
+CONTEXT_TOKENS = 512
 #: Score from which on a document passes as good.
 LEAST_QUALITY = 0.3
 URL_RULES = [
@@ -74,6 +77,14 @@ def document_tokens(spark: SparkSession, base_dir: str, tokenizer_dir: str | Non
     return read_token_files(spark, path)
 
 
+def document_token_counts(spark: SparkSession, base_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Count the tokens of every document, and tell which must be cut to fit a small context."""
+    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+    counted = prefix_tokens(read_table(spark, base_dir, "documents"), os.path.join(folder, TOKENIZER))
+    counted = counted.withColumn("n_tokens", tokens_upto(F.col("prefix_tokens"), F.size("prefix_tokens")))
+    return counted.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > CONTEXT_TOKENS).alias("over_limit"))
+
+
 def page_urls(spark: SparkSession, base_dir: str) -> DataFrame:
     """Allow or block every page's URL by rules, and where none fits by a model of the URLs they decide."""
     pages = read_table(spark, base_dir, "pages").select("page_id", "url")
