@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from diskpulse.llm import context_tree, quality_classifier, url_filter
 from diskpulse.llm.compression_bands import compression_bands
 from diskpulse.llm.decontamination import find_benchmark_items
+from diskpulse.llm.filter_audit import audit_orders, failure_cells
 from diskpulse.llm.near_duplicates import near_duplicates
 from diskpulse.llm.site_lines import clean_pages
 from diskpulse.llm.source_mix import cyclic_weights, repeats, word_count
@@ -112,6 +113,11 @@ def document_contamination(spark: SparkSession, base_dir: str) -> DataFrame:
     return found.select("doc_id", "benchmark_items").withColumn("kept", F.size("benchmark_items") == 0)
 
 
+def filter_interactions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What five document filters remove in each order, by language, and the labelled documents they cost."""
+    return audit_orders(failure_cells(read_table(spark, base_dir, "documents"), read_table(spark, base_dir, "labels")))
+
+
 def page_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     """The text of every page without the lines that its site repeats."""
     return clean_pages(read_table(spark, base_dir, "pages"))
