@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from diskpulse.llm import context_tree, quality_classifier, url_filter
+from diskpulse.llm import context_tree, quality_classifier, url_filter, whitening
 from diskpulse.llm.compression_bands import compression_bands
 from diskpulse.llm.decontamination import find_benchmark_items
 from diskpulse.llm.filter_audit import audit_orders, failure_cells
@@ -26,6 +26,8 @@ from diskpulse.sources.tables import read_table
 
 TOKENIZER = "byte_bpe_50k.json"
 END_ID = 2
+#: Components of an embedding that are kept.
+COMPONENTS = 32
 #: Tokens that fit the context of a small model.
 CONTEXT_TOKENS = 512
 #: Score from which on a document passes as good.
@@ -121,3 +123,35 @@ def filter_interactions(spark: SparkSession, base_dir: str) -> DataFrame:
 def page_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     """The text of every page without the lines that its site repeats."""
     return clean_pages(read_table(spark, base_dir, "pages"))
+
+
+def embedding_whitening(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The leading components of every embedding, each of variance one, with how well they were fitted.
+
+    Entries are taken in steps of 1/64.  ``deviation`` is a vector's squared distance
+    from the mean, times n squared; null if it exceeds 64 bits.
+    """
+    usable = whitening.usable_vectors(read_table(spark, base_dir, "embeddings"), "vec_id", "embedding")
+    steps = F.transform("vector", lambda x: (F.floor(64 * x) + 1_000_000).cast("double"))
+    vectors = usable.select("id", steps.alias("vector"))
+    model = whitening.fit(vectors, COMPONENTS)
+    done = whitening.whiten(vectors, model)
+    error = whitening.identity_error(done, len(model.variances))
+
+    sums = F.array(*[F.lit(int(s)) for s in model.sums]).cast("array<long>")
+    off = F.zip_with("vector", sums, lambda x, s: model.n * x.cast("long") - s)
+    squares = F.transform(off, lambda x: F.try_multiply(x, x))
+    explained = F.array(*map(F.lit, model.explained.tolist())).cast("array<double>")
+    return (
+        done.select("id", F.aggregate(squares, F.lit(0).cast("long"), F.try_add).alias("deviation"), "whitened")
+        .select("id", "deviation", F.posexplode("whitened").alias("at", "whitened"))
+        .select(
+            F.col("id").alias("vec_id"),
+            (F.col("at") + 1).alias("component"),
+            F.lit(model.n).cast("long").alias("n"),
+            "deviation",
+            "whitened",
+            F.get(explained, "at").alias("explained"),
+            F.lit(error).alias("identity_error"),
+        )
+    )
