@@ -38,11 +38,10 @@ def tridiagonal(matrix: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]
 def count_below(diagonal: np.ndarray, off: np.ndarray, numbers: np.ndarray) -> np.ndarray:
     """How many eigenvalues lie below each of ``numbers``: the negative pivots of a Sturm sequence."""
     least = np.finfo(float).tiny * max(1.0, np.max(off**2, initial=0.0))
-    pivot = diagonal[0] - numbers
-    count = (pivot < 0).astype(int)
-    for value, coupling in zip(diagonal[1:], off**2, strict=True):
-        pivot = np.where(np.abs(pivot) < least, -least, pivot)
+    pivot, count = np.full(len(numbers), np.inf), np.zeros(len(numbers), dtype=int)
+    for value, coupling in zip(diagonal, np.insert(off**2, 0, 0), strict=True):
         pivot = value - numbers - coupling / pivot
+        pivot = np.where(np.abs(pivot) < least, -least, pivot)
         count += pivot < 0
     return count
 
