@@ -16,6 +16,8 @@ from itertools import permutations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from diskpulse.session import scratch_dir
+
 _WORD_GAP = r"[\x20\x09-\x0D]+"
 #: Rule of each filter by text alone; ``E`` follows for copies of earlier documents.
 FILTERS = "ABCDE"
@@ -41,6 +43,11 @@ def text_failures(text: Column) -> Column:
     return F.get(by_words, 0) + fails(2, 100 * capitals > 10 * F.length(text).cast("long")) + fails(3, text.rlike("[#$%&*|]"))
 
 
+def _stored(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def failure_cells(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """``part``, ``failed`` (bits of the filters failed) and long counts ``n``, ``good`` and ``toxic``.
 
@@ -59,10 +66,11 @@ def failure_cells(docs: DataFrame, labels: DataFrame) -> DataFrame:
         text_failures(F.col("text")).alias("failed"),
         F.unhex(F.sha2(text.cast("binary"), 256)).alias("digest"),
     )
-    # Only texts with copies are joined, by their digests; Spark can split a text that many share.
-    first = F.min("doc_id").alias("first")
-    copied = rows.groupBy("digest").agg(first, F.max("doc_id").alias("last")).where("first < last").select("digest", "first")
-    rows = rows.join(copied, "digest", "left").join(told, "doc_id", "left")
+    folder = scratch_dir(docs.sparkSession, "filter-audit")
+    rows = _stored(rows, f"{folder}/rows")
+    # Only texts with copies are joined.  As a stored table, Spark can split one that many rows share.
+    copied = rows.groupBy("digest").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
+    rows = rows.join(_stored(copied.select("digest", "first"), f"{folder}/copied"), "digest", "left").join(told, "doc_id", "left")
     copy = F.when(F.col("doc_id") > F.col("first"), 1 << FILTERS.index("E")).otherwise(0)
     return rows.groupBy("part", (F.col("failed") + copy).alias("failed")).agg(
         F.count("*").alias("n"), F.count_if(F.col("good") == 1).alias("good"), F.count_if(F.col("toxic") == 1).alias("toxic")
