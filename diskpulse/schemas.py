@@ -50,6 +50,9 @@ READING_COLUMNS = [
     "s242_total_lbas_read",
 ]
 
+#: The S.M.A.R.T. attributes among them.
+ATTRIBUTES = READING_COLUMNS[5:]
+
 READINGS_TEXT_SCHEMA = StructType([StructField(c, StringType()) for c in READING_COLUMNS])
 
 # Positions of the fields the queries use inside a raw reading message.

@@ -19,6 +19,12 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(base_dir, name))
 
 
+def store(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` to a new folder and read it back: its rows are fixed then, and Spark knows its size."""
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def read_readings(spark: SparkSession, base_dir: str) -> DataFrame:
     """Raw readings: 32 text columns in file order."""
     return read_table(spark, base_dir, READINGS)
