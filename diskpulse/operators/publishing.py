@@ -27,20 +27,22 @@ def replay_messages(readings: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     return keep_valid_timestamps(readings).select(*keep, codec.encode_raw_reading(READING_COLUMNS).alias("value"))
 
 
-def replay_in_order(readings: DataFrame, files: Sequence[str], batch: int = 0) -> DataFrame:
+def replay_in_order(readings: DataFrame, files: Sequence[str], after: tuple[datetime, int] | None = None) -> DataFrame:
     """Raw messages with ``msg_id`` and ``msg_time`` in the order of files and their rows.
 
     ``readings`` come straight from headed CSV files, their path in ``file``; ``files``
     are the paths, which go by name.  Spark deals files out by size, but never splits
     one, so a row's running number within its task orders the rows of a file.  All
-    messages have the time of the replay; a later ``batch`` has larger ids.
+    messages have the time of the replay.  They follow the message whose time and id
+    ``after`` gives.
     """
     spark = readings.sparkSession
     places = spark.createDataFrame([(path, place) for place, path in enumerate(sorted(files))], "file string, place long")
     row = F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1)
     numbered = readings.withColumn("row", row).join(places, "file")
-    msg_id = F.lit(batch << 48) + F.shiftleft("place", 33) + F.col("row")
-    now = F.lit(datetime.now(UTC))
+    last_time, last_id = after or (datetime.min.replace(tzinfo=UTC), -1)
+    msg_id = F.lit(last_id + 1) + F.shiftleft("place", 33) + F.col("row")
+    now = F.lit(max(datetime.now(UTC), last_time))
     return replay_messages(numbered.withColumns({"msg_id": msg_id, "msg_time": now}), keep=MESSAGE_COLUMNS)
 
 

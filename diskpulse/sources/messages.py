@@ -47,10 +47,17 @@ def _document(value: Column) -> Column:
     """The JSON document that a text consists of, as a VARIANT; null if it is anything else.
 
     The parser stops at a document's end whatever follows it.  As the first of two
-    elements, the document must be followed by the second.
+    elements, the document must be followed by the second, a checksum of the text, which
+    no text can bring along itself.
     """
-    parts = F.try_parse_json(F.concat(F.lit("["), value, F.lit(",0]"))).try_cast("array<variant>")
-    return F.get(F.transform(F.array(parts), lambda p: F.when(F.size(p) == 2, F.get(p, 0))), 0)
+    checksum = F.xxhash64(value)
+    pair = F.concat(F.lit("["), value, F.lit(","), checksum.cast("string"), F.lit("]"))
+    parts = F.try_parse_json(pair).try_cast("array<variant>")
+
+    def first(p: Column) -> Column:
+        return F.when((F.size(p) == 2) & (F.get(p, 1).try_cast("bigint") == checksum), F.get(p, 0))
+
+    return F.get(F.transform(F.array(parts), first), 0)
 
 
 def _parsed(messages: DataFrame, keep: Sequence[str], document: Column) -> DataFrame:

@@ -8,6 +8,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
+from diskpulse.operators import publishing
 from diskpulse.plans import messages as plans
 from diskpulse.plans import reports
 from diskpulse.schemas import READING_COLUMNS
@@ -166,28 +167,36 @@ def _decode(spark, decoder, values):
 def test_raw_messages_are_one_array_and_keep_number_text(spark):
     # Made-up messages: whole, with trailing text, and with bare numbers.
     whole = '["d", "a\\"1", ' + ", ".join(["27.0", "1e2", "-0.50"] + ['"7"'] * 20) + ', "x 5", 9]'
-    values = [whole, whole + " junk", whole + "]", whole + whole, whole + "," + whole, whole.replace("27.0", "027"), None]
+    values = [whole, whole + " junk", whole + "]", whole + whole, whole + "," + whole, whole + ",0]", whole + ',"x"]', whole.replace("27.0", "027"), None]
     found = _decode(spark, codec.decode_raw_messages, values)
     assert list(found) == [0]
     assert (found[0].date, found[0].serial_number, found[0].model, found[0].failure, found[0].vault_id) == ("d", 'a"1', "27.0", "1e2", "-0.50")
 
 
+def test_messages_with_trailing_elements_are_rejected_as_unreadable(spark):
+    whole = json.dumps(list(reading()))
+    # Made up: text after the array that would make it the first element of another.
+    values = [whole, whole + ",0]", whole + ',"x"]']
+    messages = spark.createDataFrame([(i, None, v) for i, v in enumerate(values)], "msg_id long, msg_time timestamp, value string")
+    assert {r.msg_id: r.reasons for r in publishing.rejected_messages(messages).collect()} == {1: ["value"], 2: ["value"]}
+
+
 def test_clean_messages_are_one_object_in_range(spark):
     event = '{"timestamp": %d, "serial_number": "s", "model": "m", "failure": true, "vault_id": 1, "s194_temperature_celsius": 2}'
-    values = [event % 0, event % 0 + " junk", event % (2**63 - 1), event % -(2**63)]
+    values = [event % 0, event % 0 + " junk", event % 0 + ",0]", event % 0 + ',"x"]', event % (2**63 - 1), event % -(2**63)]
     assert list(_decode(spark, codec.decode_clean_messages, values)) == [0]
 
 
 def test_temperature_results_have_the_right_kinds(spark):
     good = ["[1,1000,3,22.0,2.5]", "[1,1000,1,22,NaN]", '[1,1000,1,22,"NaN"]']
-    bad = ['["1",1000,3,22.0,2.0]', '[1,1000,3,"22.0",2.0]', "[1,1000,3,22.0,2.0] x", "['1',1000,3,22.0,2.0]", "[1,1000,3.0,22.0,2.0]", "[1,2]"]
+    bad = ['["1",1000,3,22.0,2.0]', '[1,1000,3,"22.0",2.0]', "[1,1000,3,22.0,2.0] x", "[1,1000,3,22.0,2.0],0]", "['1',1000,3,22.0,2.0]", "[1,1000,3.0,22.0,2.0]", "[1,2]"]
     found = _decode(spark, codec.decode_temperature_results, good + bad)
     assert sorted(found) == [0, 1, 2] and str(found[1].stddev_s194) == str(found[2].stddev_s194) == "nan"
 
 
 def test_ranking_results_have_the_right_kinds(spark):
     good = ['[1,[[1000,2,[["m","s"],["m","t"]]]]]', "[1,[]]"]
-    bad = ['[1,[["1000",2,[["m","s"]]]]]', '[1,"[]"]', "[1,[]] x", '[1,[[1000,2,[["m"]]]]]', '[1,[[1000,2,"[]"]]]', "[1,[[1000,2,[[1,2]]]]]"]
+    bad = ['[1,[["1000",2,[["m","s"]]]]]', '[1,"[]"]', "[1,[]] x", "[1,[]],0]", '[1,[[1000,2,[["m"]]]]]', '[1,[[1000,2,"[]"]]]', "[1,[[1000,2,[[1,2]]]]]"]
     found = _decode(spark, codec.decode_ranking_results, good + bad)
     assert sorted(found) == [0, 1] and found[0].ranking[0].disks[1].serial_number == "t"
 
@@ -206,3 +215,21 @@ def test_replay_follows_files_and_rows(spark, tmp_path):
     stream = replay_folder(spark, str(tmp_path / "in"), str(tmp_path / "stream"), str(tmp_path / "checkpoint")).collect()
     want = [f"2031-03-{day:02}" for day in range(1, 31)]
     assert [json.loads(r.value)[0][:10] for r in batch] == want == [json.loads(r.value)[0][:10] for r in stream]
+
+
+def test_replay_goes_on_after_many_batches(spark, tmp_path):
+    from diskpulse.streaming.pipelines import replay_batch
+
+    topic = str(tmp_path / "topic")
+
+    def readings(files: dict[str, range]):
+        rows = [(*reading(date=f"2031-03-{day:02}T00:00:00.0"), file) for file, days in files.items() for day in days]
+        return spark.createDataFrame(rows, [*READING_COLUMNS, "file"]).coalesce(1)
+
+    replay_batch(readings({"b": range(1, 4), "c": range(4, 6)}), topic, 40_000)
+    for _ in range(2):  # the second time as after a failure
+        replay_batch(readings({"a": range(6, 9), "b": range(9, 12)}), topic, 40_001)
+    replay_batch(readings({"a": range(12, 14)}), topic, 2**40)
+    rows = spark.read.parquet(topic).orderBy("msg_time", "msg_id").collect()
+    assert [int(json.loads(r.value)[0][8:10]) for r in rows] == list(range(1, 14))
+    assert len({r.msg_id for r in rows}) == 13

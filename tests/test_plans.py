@@ -71,8 +71,7 @@ def test_failures_are_picked_in_the_scan(spark, sf01_dir):
 
 
 def test_readings_are_summed_in_a_plain_hash_aggregation(spark, sf01_dir):
-    clean = cleaning.clean_readings(spark, sf01_dir)
-    text = plan_text(reports.daily_vault_summary(clean, clean.where("false")))
+    text = plan_text(reports.query_results(spark, sf01_dir)[0])
     sums = [line for line in text.split("\n") if "partial_sum" in line]
     assert sums and all("HashAggregate" in line and "ObjectHash" not in line for line in sums)
 
