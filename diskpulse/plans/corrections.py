@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from diskpulse.operators.corrections import changed_results
 from diskpulse.plans import messages, streams
+from diskpulse.streaming import windowed
 
 STATISTICS = ["count", "mean_s194", "stddev_s194"]
 COLUMNS = ["output", "ts", "vault_id", *[c for v in [*STATISTICS, "ranking"] for c in (f"published_{v}", v)]]
@@ -30,20 +31,19 @@ WHERE a.ranking IS DISTINCT FROM p.ranking
 def late_row_corrections(spark: SparkSession, base_dir: str) -> DataFrame:
     """Published results of the raw topic's streams that late rows change, with old and corrected values.
 
-    Rows on temperature have null rankings; rows on rankings have null vaults and statistics.
+    The stream keeps late rows apart, folded by window, so only the windows that they
+    touch are worked out again, and no reading is read twice.  Rows on temperature have
+    null rankings; rows on rankings have null vaults and statistics.
     """
+    job = streams.raw_topic_with_late_rows(spark, base_dir)
     temperature = changed_results(
-        streams.stream_vault_temperature(spark, base_dir),
-        messages.vault_temperature_messages(spark, base_dir),
+        windowed.read_temperature(spark, job),
+        windowed.corrected_temperature(spark, job),
         ["output", "ts", "vault_id"],
         STATISTICS,
         by="count",
     )
     ranking = changed_results(
-        streams.stream_failure_ranking(spark, base_dir),
-        messages.failure_ranking_messages(spark, base_dir),
-        ["output", "ts"],
-        ["ranking"],
-        by="ranking",
+        windowed.read_ranking(spark, job), windowed.corrected_ranking(spark, job), ["output", "ts"], ["ranking"], by="ranking"
     )
     return temperature.unionByName(ranking, allowMissingColumns=True).select(*map(F.col, COLUMNS))
