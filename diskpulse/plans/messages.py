@@ -22,7 +22,7 @@ from diskpulse.schemas import (
 )
 from diskpulse.session import scratch_dir, use_utc
 from diskpulse.sources import messages as codec
-from diskpulse.sources.csv_files import read_text_csv, write_text_csv
+from diskpulse.sources.csv_files import read_text_csv, read_whole_csv, write_text_csv
 from diskpulse.sources.results import write_topic
 from diskpulse.sources.topics import MESSAGE_SCHEMA
 from diskpulse.sources.tables import (
@@ -225,7 +225,7 @@ def replay_file(spark: SparkSession, csv_path: str, raw_topic: str) -> DataFrame
     well-formed date published to the raw topic folder with ids in file and row
     order; returns the topic's messages in that order."""
     use_utc(spark)
-    readings = read_text_csv(spark, csv_path, keep_empty_strings=True)
+    readings = read_whole_csv(spark, csv_path, keep_empty_strings=True)
     messages = replay_in_order(readings.withColumn("file", F.input_file_name()), readings.inputFiles())
     write_topic(messages, raw_topic)
     return spark.read.schema(MESSAGE_SCHEMA).parquet(raw_topic).orderBy("msg_time", "msg_id").select("value")
