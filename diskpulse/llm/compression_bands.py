@@ -38,8 +38,9 @@ WHOLE = (
     Band(10_000, 0.3, 0.65),
     Band(100_000, 0.2, 0.6),
 )
-CHUNKS = (Band(1_000, 0.2, 0.8),)
 CHUNK_BYTES = 4096
+#: Prose has about 0.48 in a whole chunk, keys and encoded data in base64 0.76.
+CHUNKS = (Band(1_000, 0.2, 0.8), Band(CHUNK_BYTES, 0.2, 0.72))
 LEVEL = 3
 
 SCHEMA = (
@@ -88,7 +89,7 @@ def compression_bands(
     Texts with fewer than ten words, or with over a fifth of their words in
     repeated windows of five, fail before compression counts (``base_failed``).
     ``ratio`` is the whole text's, the other two those of its chunks of
-    ``chunk_bytes``.  Null and empty texts have no ratio and fail.
+    ``chunk_bytes``, of which the last ends with the text.  Null and empty texts have no ratio and fail.
     """
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -109,7 +110,8 @@ def compression_bands(
                         rows.append((False, None, None, None))
                         continue
                     total = ratio(data[a:b])
-                    parts = [(min(b - s, chunk_bytes), s) for s in range(a, b, chunk_bytes)]
+                    starts = [*range(a, b - chunk_bytes, chunk_bytes), max(a, b - chunk_bytes)]
+                    parts = [(min(b - s, chunk_bytes), s) for s in starts]
                     ratios = [(n, ratio(data[s : s + n]) if n < b - a else total) for n, s in parts]
                     good = within(b - a, total, whole) and all(within(n, r, chunks) for n, r in ratios)
                     rows.append((good and not failed[k], total, min(r for _, r in ratios), max(r for _, r in ratios)))

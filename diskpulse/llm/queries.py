@@ -69,7 +69,8 @@ def document_likelihood(spark: SparkSession, base_dir: str) -> DataFrame:
     """Score every document by a language model of the corpus; a seventh of it is held out."""
     docs = read_table(spark, base_dir, "documents")
     scored = context_tree.language_scores(docs, _fold(7) != 2)
-    return scored.withColumn("held_out", _fold(7) == 2)
+    first = ["n_tokens", "n_known", "train_tokens", "base_score", "score"]
+    return scored.select("doc_id", (_fold(7) == 2).alias("held_out"), *first, "code_length")
 
 
 def document_tokens(spark: SparkSession, base_dir: str, tokenizer_dir: str | None = None) -> DataFrame:

@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from diskpulse.session import checkpoint_root, scratch_dir
+from diskpulse.session import scratch_dir
+from diskpulse.sources.tables import store
 
 #: Share of a host's pages from which on a line is boilerplate.
 RATIO = 0.1
@@ -40,7 +41,7 @@ def drop_shared_lines(pages: DataFrame, ratio: float = RATIO, least_pages: int =
 
     ``pages`` has page_id, host and lines.  A line goes if at least ``least_pages``
     pages of its host hold it and they are more than ``ratio`` of the host's pages.
-    A null host counts as a site of its own; null or empty lines give an empty text.
+    Pages without a host, null or empty, count as one site; null or empty lines give an empty text.
 
     A host's boilerplate is gathered into one array.  That is small whatever the
     host's size: with n lines a page on average, at most n / ratio lines can be so
@@ -52,9 +53,9 @@ def drop_shared_lines(pages: DataFrame, ratio: float = RATIO, least_pages: int =
     sizes = hashed.groupBy("site").agg(F.count("*").alias("pages"))
     held = hashed.select("site", F.explode("own").alias("line")).groupBy("site", "line").agg(F.count("*").alias("held"))
     common = held.where(F.col("held") >= least_pages).join(sizes, "site").where(F.col("held") > F.col("pages") * ratio)
-    # Stored, so that the join below deals out its rows anew and can split a large site's pages.
-    checkpoint_root(pages.sparkSession)
-    common = common.groupBy("site").agg(F.collect_list("line").alias("common")).checkpoint()
+    # Stored, so that Spark knows its size: pages stay where they are if it is small, and a
+    # large site's pages can be split if it isn't.
+    common = store(common.groupBy("site").agg(F.collect_list("line").alias("common")), scratch_dir(pages.sparkSession, "site-lines") + "/common")
     shared = F.coalesce("common", F.array().cast("array<bigint>"))
     kept = F.filter(lines, lambda x: ~F.array_contains(shared, F.xxhash64(x)))
     return (

@@ -12,12 +12,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from diskpulse.session import checkpoint_root
+from diskpulse.session import checkpoint_root, scratch_dir
+from diskpulse.sources.tables import store
 
 EPOCHS = 3
 #: Draws of the last, partial round that each source chooses from.
 DRAWS = 32
 
+#: Columns that :func:`repeats` adds.
+ADDED = ("source_size", "target", "repeats")
+
 WORD = r"[^\x20\x09-\x0D]+"
 
 
@@ -86,10 +90,10 @@ def plan_mix(docs: DataFrame, weights: DataFrame, epochs: int = EPOCHS, seed: in
 
 
 def repeats(docs: DataFrame, weights: DataFrame, epochs: int = EPOCHS, seed: int = 0) -> DataFrame:
-    """``docs`` (doc_id, source, text, ...) with size, source_size, target and ``repeats``, how often to take it.
+    """``docs`` (doc_id, source, text, ...) with source_size, target and ``repeats``, how often to take it.
 
     Sizes are in words.  The same seed gives the same mix however the rows are
-    dealt out.  Sources without a weight are left out of the mix (0 repeats), a null
+    dealt out.  Columns of ``docs`` with the names of the new ones are replaced.  Sources without a weight are left out of the mix (0 repeats), a null
     source is one like any other, and documents without words cost nothing.
     """
     checkpoint_root(docs.sparkSession)
@@ -97,6 +101,9 @@ def repeats(docs: DataFrame, weights: DataFrame, epochs: int = EPOCHS, seed: int
     plan = plan_mix(sized, weights, epochs, seed)
     columns = ["source_size", "target", "rounds", "part", "draw"]
     plan = plan.select(F.col("source").alias("mix_source"), *[F.col(c).alias(f"mix_{c}") for c in columns])
+    # One row a source.  As a stored table Spark knows its size, so texts stay where they are.
+    plan = store(plan, scratch_dir(docs.sparkSession, "source-mix") + "/plan")
+    docs = docs.select("doc_id", "source", "text", *[c for c in docs.columns if c not in ("doc_id", "source", "text", *ADDED, *plan.columns)])
     joined = docs.join(plan, F.col("source").eqNullSafe(F.col("mix_source")), "left")
     once_more = (_drawn(seed, F.col("mix_draw")) < F.col("mix_part")).cast("int")
     return joined.select(

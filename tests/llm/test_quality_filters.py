@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import base64
 import random
 import re
 from collections import Counter
@@ -60,6 +61,16 @@ def test_counts_and_verdicts(spark):
         assert row.n_symbols == sum(c in "#*$%&|<>" for c in text or "")
 
 
+def test_a_chunk_of_encoded_data_fails_a_long_text(spark):
+    rng = random.Random(3)
+    prose = " ".join("".join(rng.choices("etaoinshrdlu", k=rng.randrange(2, 9))) for _ in range(4000))
+    # Made-up data in base64, in the middle and at the end, shorter than a chunk and a half.
+    data = base64.b64encode(rng.randbytes(4500)).decode()
+    texts = [prose, prose[:9000] + data + prose[9000:], prose + data]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {r.doc_id: r.kept for r in compression_bands(docs).collect()} == {0: True, 1: False, 2: False}
+
+
 def test_rules_and_model(spark):
     rules = [Rule("allow", "org", "/"), Rule("block", "bad.org", "/x/")]
     urls = ["https://A.org/1?q", "http://bad.org/x/2#f", "http://www.bad.org/y", "http://notbad.org", None, "no url", "http://shop.test/casino"]

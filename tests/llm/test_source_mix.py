@@ -35,7 +35,7 @@ def test_taken_words_come_near_the_targets(spark):
     rng = random.Random(5)
     rows = [(i, rng.choice(["a", "b", "b", "b", "b", None]), "w " * rng.randrange(1, 300), "x") for i in range(600)]
     rows += [(600, "empty", "", "x"), (601, "empty", None, "x"), (None, "a", "no id", "x")]
-    docs = spark.createDataFrame(rows, "doc_id long, source string, text string, target string").drop("target")
+    docs = spark.createDataFrame(rows, "doc_id long, source string, text string, target string")
     mixed = repeats(docs, cyclic_weights(docs)).collect()
     again = repeats(docs.repartition(7), cyclic_weights(docs)).collect()
     assert sorted(mixed, key=str) == sorted(again, key=str) and len(mixed) == len(rows)
