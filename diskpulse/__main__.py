@@ -13,7 +13,20 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from diskpulse.plans import cleaning, fleet, messages, metrics, ranking, reports, streams, temperature
+from diskpulse.plans import (
+    cleaning,
+    corrections,
+    failures_ahead,
+    fleet,
+    fleet_streams,
+    messages,
+    metrics,
+    ranking,
+    repair,
+    reports,
+    streams,
+    temperature,
+)
 
 # Jobs by name; each takes (spark, tables folder) and returns a DataFrame.
 JOBS = {
@@ -41,6 +54,8 @@ JOBS = {
     "failure_ranking_from_daily": ranking.failure_ranking_from_daily,
     "raw_message_decode": messages.raw_message_decode,
     "clean_disk_messages": messages.clean_disk_messages,
+    "rejected_messages": messages.rejected_messages,
+    "repaired_readings": repair.repaired_readings,
     "decode_clean_messages": messages.decode_clean_messages,
     "vault_temperature_messages": messages.vault_temperature_messages,
     "failure_ranking_messages": messages.failure_ranking_messages,
@@ -60,6 +75,13 @@ JOBS = {
     "throughput_rollup": metrics.throughput_rollup,
     "vault_failure_rate_daily": fleet.vault_failure_rate_daily,
     "disk_temperature_outliers": fleet.disk_temperature_outliers,
+    "drive_life_table": fleet.drive_life_table,
+    "failure_precursors": failures_ahead.failure_precursors,
+    "disk_failure_risk": failures_ahead.disk_failure_risk,
+    "late_row_corrections": corrections.late_row_corrections,
+    "stream_silent_disks": streams.stream_silent_disks,
+    "stream_disks_out": fleet_streams.stream_disks_out,
+    "stream_readings_table": fleet_streams.stream_readings_table,
     "stream_vault_temperature": streams.stream_vault_temperature,
     "stream_failure_ranking": streams.stream_failure_ranking,
     "stream_vault_temperature_precleaned": streams.stream_vault_temperature_precleaned,

@@ -82,6 +82,17 @@ def clean_events(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     ``failure``, ``vault_id`` and ``s194_temperature_celsius``; ``keep`` names
     extra columns (such as a message id) to carry through unchanged.
     """
+    return typed_events(raw, keep).where(valid_serial_number(F.col("serial_number")) & valid_model(F.col("model")))
+
+
+def damaged_events(raw: DataFrame) -> DataFrame:
+    """Readings that :func:`clean_events` drops for their serial number or model alone, typed."""
+    sound = valid_serial_number(F.col("serial_number")) & valid_model(F.col("model"))
+    return typed_events(raw).where(~F.coalesce(sound, F.lit(False)))
+
+
+def typed_events(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Typed readings whose fields are all valid, but for the serial number and model, which aren't checked."""
     fields = F.struct(
         *[F.col(c) for c in keep],
         to_millis_precision(parse_reading_time(F.col("date"))).alias("event_time"),
@@ -99,8 +110,6 @@ def clean_events(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     typed = raw.select(F.inline(F.array(fields)))
     return typed.where(
         F.col("event_time").isNotNull()
-        & valid_serial_number(F.col("serial_number"))
-        & valid_model(F.col("model"))
         & F.col("failure").isNotNull()
         & F.col("vault_id").isNotNull()
         & F.col("s194_temperature_celsius").isNotNull()

@@ -17,7 +17,7 @@ is known.  A message must be one JSON document and nothing else.  Encoding uses
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -114,8 +114,13 @@ def decode_raw_messages(messages: DataFrame, keep: Sequence[str] = ("msg_id",))
     return raw_fields(messages, keep).where("readable").drop("readable")
 
 
-def raw_fields(messages: DataFrame, keep: Sequence[str] = ("msg_id",)) -> DataFrame:
-    """The fields of :func:`decode_raw_messages` for every message, and whether it is ``readable``."""
+def raw_fields(
+    messages: DataFrame, keep: Sequence[str] = ("msg_id",), positions: Mapping[str, int] = RAW_FIELD_POSITIONS
+) -> DataFrame:
+    """The fields of :func:`decode_raw_messages` for every message, and whether it is ``readable``.
+
+    ``positions`` names other fields to read, null where a message ends before them.
+    """
     both = F.struct(_elements(_document(F.col("value"))).alias("elements"), F.col("value").alias("text"))
     parsed = _parsed(messages, keep, both).select(*keep, "_doc.elements", "_doc.text")
 
@@ -127,7 +132,7 @@ def raw_fields(messages: DataFrame, keep: Sequence[str] = ("msg_id",)) -> DataFr
     return parsed.select(
         *keep,
         F.coalesce(valid_raw_elements(F.col("elements")), F.lit(False)).alias("readable"),
-        *[field(position).alias(name) for name, position in RAW_FIELD_POSITIONS.items()],
+        *[field(position).alias(name) for name, position in positions.items()],
     )
 
 
