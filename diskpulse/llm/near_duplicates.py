@@ -12,8 +12,11 @@ order, so that most buckets of a group name the same few.  Pointers between
 documents whose hashes hardly agree are dropped.  A document leaves its bucket only
 if it agrees with the first so well that its own near copies point there too; the
 hashes of all that remain in a bucket are compared pair by pair.  What is then
-connected is a family.  Every two documents of a family are compared on their full
-sets, large families in blocks over many tasks.
+connected is a family.  Its documents are compared on their full sets.
+
+A large family is dealt into blocks over many tasks.  Some of its documents stand in
+every block, so that near copies of one text become one group across all blocks.  Only
+documents outside the family's largest group must then still meet the others.
 """
 
 from __future__ import annotations
@@ -23,12 +26,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from diskpulse.llm.groups import components, whole_groups
 from diskpulse.llm.text import LOWER, Texts, mix, pieces, span_hashes, windows, words
 from diskpulse.session import scratch_dir
+from diskpulse.sources.tables import store
 
 WORDS = 5
 #: MinHash values that one hash of a collection combines.
@@ -42,6 +46,8 @@ STRAY = 0.1
 #: Documents and shingles that one task compares with each other at once.
 BLOCK_DOCUMENTS = 1000
 BLOCK_SHINGLES = 4_000_000
+#: Documents of other blocks that stand in each block, as a share of its own.
+SHARED = 0.05
 
 SKETCH_SCHEMA = (
     "doc_id long, n_shingles long, sum_a long, sum_b long, first array<long>, second array<long>, agree binary"
@@ -218,6 +224,37 @@ def _families(sketches: DataFrame, similarity_percent: int, folder: str) -> Data
     return components(pairs.where(F.col("share") >= FAMILY).select("a", "b").union(links))
 
 
+def _blocks() -> Column:
+    """How many blocks a group of documents needs."""
+    return F.ceil(F.greatest(F.count("*") / BLOCK_DOCUMENTS, F.sum("n_shingles") / BLOCK_SHINGLES)).cast("long")
+
+
+def _own_blocks(family: DataFrame) -> DataFrame:
+    """Each document in one block ``p`` of its family, and a few in all of them."""
+    shared = F.expr(f"pmod(xxhash64(doc_id, 'shared'), 1000000) * blocks < {SHARED} * 1000000")
+    places = F.when(shared, F.expr("sequence(0L, blocks - 1)")).otherwise(F.array(F.expr("pmod(xxhash64(doc_id), blocks)")))
+    return family.select("doc_id", "family", F.explode(places).alias("p"), F.lit(0).cast("long").alias("q"))
+
+
+def _unconnected_blocks(family: DataFrame, roots: DataFrame) -> DataFrame:
+    """Places in which every document outside its family's largest group meets all others of the family.
+
+    ``roots`` has the groups found so far.  Families in one block, or in one group, have no rows.
+    """
+    rows = family.where("blocks > 1").join(roots.toDF("doc_id", "root"), "doc_id", "left")
+    rows = rows.withColumn("part", F.coalesce("root", "doc_id"))
+    parts = rows.groupBy("family", "part").agg(F.count("*").alias("n"))
+    largest = parts.groupBy("family").agg(F.max(F.struct("n", "part")).getField("part").alias("largest"))
+    rows = rows.join(largest, "family")
+    outside = rows.where("part <> largest")
+    rows = rows.join(outside.groupBy("family").agg(_blocks().alias("outer")), "family")
+    own, all_own = F.expr("pmod(xxhash64(doc_id), blocks)"), F.expr("sequence(0L, blocks - 1)")
+    outer, all_outer = F.expr("pmod(xxhash64(doc_id), outer)"), F.expr("sequence(0L, outer - 1)")
+    meeting = rows.select("doc_id", "family", F.explode(all_outer).alias("p"), own.alias("q"))
+    asking = rows.where("part <> largest").select("doc_id", "family", outer.alias("p"), F.explode(all_own).alias("q"))
+    return meeting.union(asking).distinct()
+
+
 def _links(similarity_percent: int):
     """Compares all documents of a block; points each at the smallest id of its linked group."""
 
@@ -292,15 +329,20 @@ def near_duplicates(docs: DataFrame, similarity_percent: int = 80) -> DataFrame:
     distinct = spark.read.parquet(f"{folder}/distinct")
 
     hung = _families(distinct, similarity_percent, folder)
-    family = hung.union(hung.select(F.col("root").alias("id"), "root").distinct()).withColumnRenamed("id", "doc_id")
-    family = family.join(distinct.select("doc_id", "n_shingles"), "doc_id")
-    blocks = family.groupBy("root").agg(
-        F.ceil(F.greatest(F.count("*") / BLOCK_DOCUMENTS, F.sum("n_shingles") / BLOCK_SHINGLES)).cast("long").alias("blocks")
-    )
-    placed = _in_blocks(family.join(blocks, "root").select("doc_id", F.col("root").alias("family"), "blocks"))
-    members = texts.join(placed, "doc_id").select("family", "p", "q", "doc_id", "text")
-    members = members.repartition("family", "p", "q").sortWithinPartitions("family", "p", "q", "doc_id")
-    roots = components(members.mapInArrow(_links(similarity_percent), "a long, b long"))
+    family = hung.union(hung.select(F.col("root").alias("id"), "root").distinct())
+    family = family.select(F.col("id").alias("doc_id"), F.col("root").alias("family")).join(distinct.select("doc_id", "n_shingles"), "doc_id")
+    family = store(family.join(family.groupBy("family").agg(_blocks().alias("blocks")), "family"), f"{folder}/families")
+
+    def linked(placed: DataFrame) -> DataFrame:
+        members = texts.join(placed, "doc_id").select("family", "p", "q", "doc_id", "text")
+        members = members.repartition("family", "p", "q").sortWithinPartitions("family", "p", "q", "doc_id")
+        return members.mapInArrow(_links(similarity_percent), "a long, b long")
+
+    roots = components(linked(_own_blocks(family)))
+    if not family.where("blocks > 1").isEmpty():
+        rest = store(_unconnected_blocks(family, roots), f"{folder}/unconnected")
+        if not rest.isEmpty():
+            roots = components(roots.toDF("a", "b").union(linked(rest)))
 
     # Every row gets its component in one join by its set, and that side's size is known once stored.
     named = distinct.withColumnRenamed("doc_id", "id").join(roots, "id", "left")

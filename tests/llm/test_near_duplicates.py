@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from diskpulse.llm.groups import components
-from diskpulse.llm.near_duplicates import _families, near_duplicates
+from diskpulse.llm.near_duplicates import _families, _own_blocks, _unconnected_blocks, near_duplicates
 
 
 def shingles(text):
@@ -63,15 +63,28 @@ def test_equals_all_pairs(spark, percent):
     assert found == brute_force(rows, percent)
 
 
-def test_large_families_are_compared_in_blocks(spark, monkeypatch):
+@pytest.mark.parametrize("edits", [6, 16])
+def test_large_families_are_compared_in_blocks(spark, monkeypatch, edits):
     monkeypatch.setattr("diskpulse.llm.near_duplicates.BLOCK_DOCUMENTS", 20)
     rng = random.Random(3)
     base = [f"w{i}" for i in range(150)]
-    rows = [(i, " ".join(changed(rng, base, rng.randrange(0, 6)))) for i in range(150)]
+    rows = [(i, " ".join(changed(rng, base, rng.randrange(0, edits)))) for i in range(150)]
     found = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), 85).collect()
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == brute_force(rows, 85)
 
 
+def test_work_grows_with_a_family_not_with_its_square(spark):
+    def places(n, outside):
+        family = spark.range(n).select(F.col("id").alias("doc_id"), F.lit(0).alias("family"), F.lit(100).alias("n_shingles"))
+        family = family.withColumn("blocks", F.lit(n // 1000).cast("long"))
+        roots = spark.range(1, n - outside).select("id", F.lit(0).cast("long").alias("root"))
+        return _own_blocks(family).count(), _unconnected_blocks(family, roots).count()
+
+    assert places(100_000, 0)[0] < 110_000 and places(100_000, 0)[1] == 0
+    # Ten documents that no link has reached meet all others, each of which is sent once.
+    assert 100_000 <= places(100_000, 10)[1] <= 101_000
+
+
 def test_copies_stay_together_in_a_bucket_led_by_another_text(spark, scratch):
     # The two copies come last in the order that picks the first of a bucket.
     one, two, *others = [r.id for r in spark.range(20).orderBy(F.xxhash64("id").desc()).collect()]
