@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from diskpulse.llm.groups import components
-from diskpulse.llm.near_duplicates import _families, _own_blocks, _unconnected_blocks, near_duplicates
+from diskpulse.llm.near_duplicates import _families, _own_blocks, _pointers, _unconnected_blocks, near_duplicates
 
 
 def shingles(text):
@@ -106,3 +106,11 @@ def test_components_of_a_long_chain(spark):
     links = [(i, i + 1) for i in range(60)] + [(100, 101), (101, 100), (7, 7)]
     found = {r.id: r.root for r in components(spark.createDataFrame(links, "a long, b long")).collect()}
     assert found == {i: 0 for i in range(1, 61)} | {101: 100}
+
+
+def test_keys_of_documents_are_not_sent_to_every_task(spark):
+    # Few documents, which Spark would broadcast, have many keys.
+    sketches = spark.range(50).select(F.col("id").alias("doc_id"), F.expr("sequence(0L, 9L)").alias("first"), F.expr("sequence(0L, 9L)").alias("second"))
+    pointers = _pointers(sketches)
+    assert pointers.count() == 49 * 100
+    assert "BroadcastExchange" not in pointers._jdf.queryExecution().executedPlan().toString()
