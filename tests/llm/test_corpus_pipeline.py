@@ -90,3 +90,14 @@ def test_one_row_of_each_group_of_copies_stays(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
     found = drop_near_duplicates(spark, docs, "").collect()
     assert sorted(map(tuple, found), key=str) == sorted([(2, text), (None, other), (7, third), (8, ""), (9, None)], key=str)
+
+
+def test_near_copies_are_found_without_large_broadcasts(spark, tmp_path):
+    rng = random.Random(2)
+    spark.createDataFrame([(i, prose(rng)) for i in range(1000)], "doc_id long, text string").write.parquet(f"{tmp_path}/docs")
+    # The documents' keys take more, their ids less.
+    spark.conf.set("spark.sql.maxBroadcastTableSize", "3m")
+    try:
+        assert drop_near_duplicates(spark, spark.read.parquet(f"{tmp_path}/docs"), "").count() == 1000
+    finally:
+        spark.conf.unset("spark.sql.maxBroadcastTableSize")
