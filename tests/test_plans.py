@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import pytest
 
+from diskpulse.operators.publishing import replay_in_order
 from diskpulse.plans import cleaning, messages, metrics, ranking, reports, temperature
+from diskpulse.schemas import READING_COLUMNS
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas",
                 "PythonMapInArrow", "FlatMapCoGroupsInPandas")
@@ -78,3 +80,9 @@ def test_readings_are_summed_in_a_plain_hash_aggregation(spark, sf01_dir):
 
 def test_clean_messages_are_parsed_once(spark, sf01_dir):
     assert plan_text(messages.decode_clean_messages(spark, sf01_dir)).count("parseJson") == 1
+
+
+def test_replayed_readings_stay_in_their_tasks(spark):
+    readings = spark.createDataFrame([("a.csv", *["1"] * len(READING_COLUMNS))], ["file", *READING_COLUMNS])
+    text = plan_text(replay_in_order(readings, ["a.csv", "b.csv"]))
+    assert "BroadcastExchange" in text and "hashpartitioning" not in text
