@@ -55,11 +55,13 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, base_dir: str) ->
     numbered = spark.read.schema(numbered.schema).parquet(path)
 
     found = near_duplicates(numbered.select(F.col("row_number").alias("doc_id"), "text"))
-    found = found.withColumnRenamed("doc_id", "row_number").join(numbered.select("row_number", "doc_id"), "row_number")
+    # Sorted, since a broadcast of all rows would pass through Spark's driver.
+    ids = numbered.select("row_number", "doc_id").hint("merge")
+    found = found.withColumnRenamed("doc_id", "row_number").join(ids, "row_number")
     by_id = F.expr("n_shingles = 0 and doc_id is not null")
     groups = found.groupBy(by_id.alias("by_id"), F.when(by_id, F.col("doc_id")).otherwise(F.col("component_id")).alias("copies"))
     first = F.min_by("row_number", F.struct(F.col("doc_id").isNull(), "doc_id", "row_number"))
-    return numbered.join(groups.agg(first.alias("row_number")), "row_number", "left_semi").select(columns)
+    return numbered.join(groups.agg(first.alias("row_number")).hint("merge"), "row_number", "left_semi").select(columns)
 
 
 def drop_benchmark_texts(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:

@@ -101,3 +101,17 @@ def test_near_copies_are_found_without_large_broadcasts(spark, tmp_path):
         assert drop_near_duplicates(spark, spark.read.parquet(f"{tmp_path}/docs"), "").count() == 1000
     finally:
         spark.conf.unset("spark.sql.maxBroadcastTableSize")
+
+
+def test_no_table_that_grows_with_the_documents_is_broadcast(spark, tmp_path):
+    rng = random.Random(4)
+    texts = [prose(rng) for _ in range(50)]
+    rows = [(i, f"{texts[i % 50]} {i % 150}") for i in range(300)]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{tmp_path}/docs")
+    # Even one row takes more.
+    spark.conf.set("spark.sql.maxBroadcastTableSize", "1k")
+    try:
+        found = drop_near_duplicates(spark, spark.read.parquet(f"{tmp_path}/docs"), "").collect()
+    finally:
+        spark.conf.unset("spark.sql.maxBroadcastTableSize")
+    assert sorted(r.doc_id for r in found) == list(range(50))
