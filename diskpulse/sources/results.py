@@ -26,6 +26,6 @@ def write_topic(messages: DataFrame, folder: str) -> None:
 
     No shuffle: each input split is written in its own order, so a topic
     folder keeps the arrival order of the messages it was made from, per file,
-    as a Kafka partition would.
+    as a Kafka partition would.  Zstd files take less room than Spark's default.
     """
-    messages.write.mode("append").parquet(folder)
+    messages.write.mode("append").parquet(folder, compression="zstd")

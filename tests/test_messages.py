@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import math
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -13,6 +14,7 @@ from diskpulse.plans import messages as plans
 from diskpulse.plans import reports
 from diskpulse.schemas import READING_COLUMNS
 from diskpulse.sources import messages as codec
+from diskpulse.sources.results import write_topic
 from tests.rows import reading, readings_df
 
 
@@ -217,6 +219,18 @@ def test_replay_follows_files_and_rows(spark, tmp_path):
     assert [json.loads(r.value)[0][:10] for r in batch] == want == [json.loads(r.value)[0][:10] for r in stream]
 
 
+def test_replayed_messages_are_stored_small(spark, tmp_path):
+    from diskpulse.streaming.pipelines import replay_batch
+
+    rows = spark.createDataFrame([(*reading(date="2031-03-01T00:00:00.0"), "a")], [*READING_COLUMNS, "file"])
+    replay_batch(rows, str(tmp_path / "stream"), 0)
+    write_topic(spark.range(1).select(F.lit("[]").alias("value")), str(tmp_path / "batch"))
+    for topic in ("stream", "batch"):
+        files = list((tmp_path / topic).rglob("*.parquet"))
+        found = [pq.ParquetFile(file).metadata for file in files]
+        assert {m.row_group(0).column(0).compression for m in found if m.num_row_groups} == {"ZSTD"}
+
+
 def test_replay_goes_on_after_many_batches(spark, tmp_path):
     from diskpulse.streaming.pipelines import replay_batch
 
