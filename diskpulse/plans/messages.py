@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from diskpulse.operators import failures as failure_ops
 from diskpulse.operators import publishing
 from diskpulse.operators.cleaning import clean_events
-from diskpulse.operators.publishing import cleaned_messages, replay_in_order, replay_messages
+from diskpulse.operators.publishing import cleaned_messages, replay_in_order, replay_messages, replayed_values
 from diskpulse.operators.temperature import vault_temperature_outputs
 from diskpulse.plans.cleaning import clean_readings_of, clean_rules_sql
 from diskpulse.plans.ranking import ranking_outputs_sql
@@ -228,7 +228,7 @@ def replay_file(spark: SparkSession, csv_path: str, raw_topic: str) -> DataFrame
     readings = read_whole_csv(spark, csv_path, keep_empty_strings=True)
     messages = replay_in_order(readings.withColumn("file", F.input_file_name()), readings.inputFiles())
     write_topic(messages, raw_topic)
-    return spark.read.schema(MESSAGE_SCHEMA).parquet(raw_topic).orderBy("msg_time", "msg_id").select("value")
+    return replayed_values(spark.read.schema(MESSAGE_SCHEMA).parquet(raw_topic))
 
 
 def raw_json_roundtrip(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from diskpulse.operators.publishing import replayed_values
 from diskpulse.session import use_utc
 from diskpulse.sources.csv_files import read_text_csv_stream
 from diskpulse.sources.topics import MESSAGE_SCHEMA
@@ -29,4 +30,4 @@ def replay_folder(
     query = pipelines.start_replay(readings, raw_topic, checkpoint_dir, available_now)
     if available_now:
         query.awaitTermination()
-    return spark.read.schema(MESSAGE_SCHEMA).parquet(raw_topic).orderBy("msg_time", "msg_id").select("value")
+    return replayed_values(spark.read.schema(MESSAGE_SCHEMA).parquet(raw_topic))

@@ -247,3 +247,22 @@ def test_replay_goes_on_after_many_batches(spark, tmp_path):
     rows = spark.read.parquet(topic).orderBy("msg_time", "msg_id").collect()
     assert [int(json.loads(r.value)[0][8:10]) for r in rows] == list(range(1, 14))
     assert len({r.msg_id for r in rows}) == 13
+
+
+def test_replayed_messages_are_sorted_in_runs(spark, tmp_path):
+    from diskpulse.sources.topics import MESSAGE_SCHEMA
+    from diskpulse.streaming.pipelines import replay_batch
+
+    # One task reads several files, the last by name first.
+    names, days = ["c", "a", "b"], range(1, 29)
+    topic = str(tmp_path / "topic")
+    for batch in range(2):
+        rows = [(*reading(date=f"203{batch}-03-{day:02}T00:00:00.0", model=name), name) for name in names for day in days]
+        replay_batch(spark.createDataFrame(rows, [*READING_COLUMNS, "file"]).coalesce(1), topic, batch)
+    messages = spark.read.schema(MESSAGE_SCHEMA).parquet(topic)
+    found = [json.loads(r.value) for r in publishing.replayed_values(messages).collect()]
+    want = [(f"203{batch}-03-{day:02}", name) for batch in range(2) for name in sorted(names) for day in days]
+    model = READING_COLUMNS.index("model")
+    assert [(fields[0][:10], fields[model]) for fields in found] == want
+    # What is sorted has one row a file here, not one a message.
+    assert publishing.replayed_runs(messages).count() == 6
